@@ -20,7 +20,6 @@ _EDGE_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 
-ASCII_DIGITS = "^[0-9]+$"
 
 
 def strip_space(col: Column) -> Column:
@@ -44,8 +43,11 @@ def bounded(col: Column, width: int) -> Column:
 
 
 def is_digits(col: Column, length: int) -> Column:
-    """True when the text is exactly ``length`` ASCII digits (NULL gives false)."""
-    return F.coalesce(col.rlike(f"^[0-9]{{{length}}}$"), F.lit(False))
+    """True when the text is exactly ``length`` ASCII digits (NULL gives false).
+
+    Anchored with ``\\z``: Java's ``$`` would also accept a trailing line break.
+    """
+    return F.coalesce(col.rlike(f"^[0-9]{{{length}}}\\z"), F.lit(False))
 
 
 def is_four_digit_year(col: Column) -> Column:
@@ -54,4 +56,4 @@ def is_four_digit_year(col: Column) -> Column:
 
 def is_calendar_month(col: Column) -> Column:
     """True for the twelve two-digit months '01' to '12'."""
-    return F.coalesce(col.rlike("^(0[1-9]|1[0-2])$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^(0[1-9]|1[0-2])\z"), F.lit(False))
