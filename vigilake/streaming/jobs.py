@@ -20,8 +20,9 @@ from vigilake.sources.lake import Lake
 
 def _stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of ``table`` (``<table>*.parquet``) as they land in ``source_dir``."""
-    schema = extracts.read_table(spark, source_dir, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    pattern = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)
