@@ -22,9 +22,20 @@ _CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 
 
 
+def _visible_ascii(ch: Column) -> Column:
+    code = F.ascii(ch)
+    return (code >= 33) & (code <= 126)
+
+
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space, as Python's ``str.strip()``."""
-    return F.regexp_replace(col.cast("string"), F.lit(_EDGE_SPACE), F.lit(""))
+    """Remove leading and trailing Unicode white space, as Python's ``str.strip()``.
+
+    Most values start and end with a visible ASCII character and need no regex; only the
+    others pay for the regular-expression replacement.
+    """
+    text = col.cast("string")
+    clean = _visible_ascii(F.substring(text, 1, 1)) & _visible_ascii(F.substring(text, -1, 1))
+    return F.when(clean, text).otherwise(F.regexp_replace(text, F.lit(_EDGE_SPACE), F.lit("")))
 
 
 def title_case(col: Column) -> Column:
