@@ -30,6 +30,7 @@ CASES = {
     "monitored_disease_count": (jobs.monitored_disease_count, sql.MONITORED_DISEASE_COUNT_SQL),
     "filter_options": (jobs.filter_options, sql.FILTER_OPTIONS_SQL),
     "slice_cases": (jobs.slice_cases, sql.SLICE_CASES_SQL),
+    "ufs_for_region": (jobs.ufs_for_region, sql.UFS_FOR_REGION_SQL),
     "top10_municipalities": (jobs.top10_municipalities, sql.TOP10_MUNICIPALITIES_SQL),
     "top50_municipality_table": (jobs.top50_municipality_table, sql.TOP50_MUNICIPALITY_TABLE_SQL),
     "breakdown_long_format": (jobs.breakdown_long_format, sql.BREAKDOWN_LONG_FORMAT_SQL),

@@ -226,6 +226,10 @@ def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.filter_options(derived.gold_municipality_year(spark, source_dir))
 
 
+def ufs_for_region(spark: SparkSession, source_dir: str, regiao: str | None = None) -> DataFrame:
+    return explore.ufs_for_region(derived.gold_municipality_year(spark, source_dir), regiao)
+
+
 def slice_cases(spark: SparkSession, source_dir: str, doenca: str | None = "dengue", ano: str | None = None,
                 regiao: str | None = None, uf: str | None = None) -> DataFrame:
     return explore.slice_cases(derived.gold_municipality_year(spark, source_dir), doenca, ano, regiao, uf)

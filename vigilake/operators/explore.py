@@ -64,7 +64,10 @@ def monitored_disease_count(kpi: DataFrame) -> DataFrame:
     return kpi.agg(F.count_distinct(spec.DISEASE_COL).cast("long").alias("doencas"))
 
 
-def ufs_for_region(geography: DataFrame, regiao: str | None = None) -> DataFrame:
-    """UF choices narrowed by the chosen region (all regions when None)."""
-    df = geography if regiao is None else geography.where(F.col("regiao") == F.lit(regiao))
+def ufs_for_region(gold_municipality_year: DataFrame, regiao: str | None = None) -> DataFrame:
+    """The dashboard's cascading UF filter: (regiao, uf) pairs present in gold, narrowed to
+    the chosen region (all regions when None). Codes of unknown states offer no choice."""
+    df = with_geography(gold_municipality_year).where(F.col("uf").isNotNull())
+    if regiao is not None:
+        df = df.where(F.col("regiao") == F.lit(regiao))
     return df.select("regiao", "uf").distinct()

@@ -441,3 +441,7 @@ UNION ALL SELECT 'gold', tabela, linhas FROM {_GOLD_COUNTS}
 SILVER_ANNUAL_STRICT_SQL = LAYERS_SQL + (
     "SELECT * FROM silver_anual WHERE doenca IN (" +
     ", ".join(f"'{d}'" for d in spec.DISEASES if spec.ANNUAL_SOURCE_OF[d] == spec.ANNUAL_FULL_SOURCE) + ")")
+
+UFS_FOR_REGION_SQL = LAYERS_SQL + f"""
+SELECT DISTINCT g.regiao, g.uf FROM gold_mun_ano x {_GEO} WHERE g.uf IS NOT NULL
+"""
