@@ -12,14 +12,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigilake import spec
 from vigilake.functions.cleaning import bronze_rule
 from vigilake.operators import approx, breakdowns, explore, gold, quality, regional, series, silver
 from vigilake.plans import bronze as bronze_jobs
 from vigilake.plans import derived, layers
-from vigilake.plans.incremental import BatchAppender, latest_batch_per_key, merge_batches, quarantine
+from vigilake.plans.incremental import BatchAppender, merge_batches, quarantine
 from vigilake.sources import extracts
 from vigilake.sources.lake import Lake
 from vigilake.streaming import jobs as streaming
@@ -81,12 +80,11 @@ def bronze_incremental_by_batch(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def merge_latest_batch_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge all monthly batches into a fresh merged table, then merge them again (no-op)."""
+    """Merge all monthly batches into a fresh merged bronze table (latest batch per key)."""
     lake = Lake.fresh(spark)
     target = f"{lake.root}/bronze/mensal_mesclado"
     rows = bronze_rule(extracts.monthly(spark, source_dir), "mensal")
     merge_batches(lake, target, rows)
-    merge_batches(lake, target, rows)
     return lake.read(target).select(*latest_batch_columns())
 
 
