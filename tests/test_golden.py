@@ -133,3 +133,16 @@ def test_unreadable_measure_fails(spark, tmp_path):
 def test_share_is_null_on_zero_total(spark, golden):
     rows = jobs.age_profile_by_disease(spark, golden).collect()
     assert all(r.parcela is None or not math.isnan(r.parcela) for r in rows)
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from vigilake.functions.text import utc_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.sql("SELECT timestamp'2010-01-01 01:30:00 UTC' AS t")
+        assert str(df.select(utc_date(F.col("t"))).first()[0]) == "2010-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

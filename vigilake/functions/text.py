@@ -68,3 +68,8 @@ def is_four_digit_year(col: Column) -> Column:
 def is_calendar_month(col: Column) -> Column:
     """True for the twelve two-digit months '01' to '12'."""
     return F.coalesce(col.rlike(r"^(0[1-9]|1[0-2])\z"), F.lit(False))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

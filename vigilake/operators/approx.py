@@ -49,13 +49,13 @@ def reporting_delay_quantiles(batches: DataFrame, monthly_source: DataFrame) ->
     Rows are counted per (disease, batch, year, month) before joining the batch table,
     then per (disease, delay); the quantiles are exact on those weights.
     """
-    from vigilake.functions.text import is_calendar_month, is_four_digit_year
+    from vigilake.functions.text import is_calendar_month, is_four_digit_year, utc_date
 
     valid = monthly_source.where(is_four_digit_year(F.col(spec.YEAR)) & is_calendar_month(F.col(spec.MONTH)))
     pts = valid.groupBy(spec.DISEASE_COL, spec.BATCH, spec.YEAR, spec.MONTH).agg(F.count(F.lit(1)).alias("_n"))
     j = pts.join(batches.select(spec.BATCH, "carregado_em"), spec.BATCH)
     month_start = F.make_date(F.col(spec.YEAR).cast("int"), F.col(spec.MONTH).cast("int"), F.lit(1))
-    delay = F.datediff(F.to_date("carregado_em"), F.add_months(month_start, 1))
+    delay = F.datediff(utc_date(F.col("carregado_em")), F.add_months(month_start, 1))
     per_delay = j.groupBy(spec.DISEASE_COL, delay.alias("_d")).agg(F.sum("_n").alias("_w"))
     return weighted_quantiles(per_delay, [spec.DISEASE_COL], "_d", "_w",
                               {"mediana_dias": 0.5, "p90_dias": 0.9})

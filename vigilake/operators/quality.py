@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake import spec
-from vigilake.functions.text import is_calendar_month, is_digits, is_four_digit_year, strip_space
+from vigilake.functions.text import is_calendar_month, is_digits, is_four_digit_year, strip_space, utc_date
 from vigilake.operators.silver import absent_measures
 from vigilake.sources.broadcast import bounded_broadcast
 
@@ -118,7 +118,7 @@ def late_rows_by_batch(batches: DataFrame, monthly_source: DataFrame, min_lag_ye
     b = batches.where(F.col("grao") == "mensal").select(spec.BATCH, spec.DISEASE_COL, "carregado_em")
     j = b.join(per_year, spec.BATCH, "left")
     late = is_four_digit_year(F.col(spec.YEAR)) & (
-        F.col(spec.YEAR).cast("int") <= F.year("carregado_em") - min_lag_years)
+        F.col(spec.YEAR).cast("int") <= F.year(utc_date(F.col("carregado_em"))) - min_lag_years)
     return j.groupBy(spec.BATCH, spec.DISEASE_COL, "carregado_em").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("linhas"),
         F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("long").alias("atrasadas"))
