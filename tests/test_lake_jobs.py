@@ -118,3 +118,14 @@ def test_strict_silver_reports_failures(spark, src):
     basic = [d for d in spec.DISEASES if spec.ANNUAL_SOURCE_OF[d] == spec.ANNUAL_BASIC_SOURCE]
     assert all(report[f"{d}_anual"] == "erro" for d in basic)
     assert all(s == "ok" for t, s in report.items() if t.rsplit("_", 1)[0] not in basic)
+
+
+def test_rebalanced_writes_hold_the_same_rows(spark, src):
+    plain, balanced = Lake.fresh(spark), Lake.fresh(spark, rebalance_writes=True)
+    a = bronze_jobs.load_monthly(plain, extracts.monthly(spark, src))
+    b = bronze_jobs.load_monthly(balanced, extracts.monthly(spark, src))
+    assert a == b
+    cols = ("doenca", "codigo_municipio", "ano", "mes", "tipo_municipio", "casos_mes", "id_lote")
+    ra = bronze_jobs.read_bronze_facts(plain, "mensal", cols).collect()
+    rb = bronze_jobs.read_bronze_facts(balanced, "mensal", cols).collect()
+    assert sorted(map(tuple, ra)) == sorted(map(tuple, rb))

@@ -47,14 +47,18 @@ def scratch_root(spark: SparkSession) -> str:
 class Lake:
     """A lake rooted at ``root``; all paths are Hadoop paths (local, HDFS, object store)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rebalance_writes: bool = False):
+        """``rebalance_writes`` shuffles fan-out writes by their split key first (AQE splits a
+        hot key and merges small ones), bounding the file count per table at the price of one
+        shuffle; without it each task writes one file per table it holds rows for."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rebalance_writes = rebalance_writes
 
     @classmethod
-    def fresh(cls, spark: SparkSession, prefix: str = "lake") -> "Lake":
+    def fresh(cls, spark: SparkSession, prefix: str = "lake", rebalance_writes: bool = False) -> "Lake":
         """A new, empty lake under the session's shared scratch folder."""
-        return cls(spark, f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex}")
+        return cls(spark, f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex}", rebalance_writes)
 
     # paths -------------------------------------------------------------------------------
     def bronze_path(self, table: str) -> str:
@@ -167,8 +171,10 @@ class Lake:
         metrics = [F.count(F.when(F.col(key) == F.lit(v), 1)).alias(f"n{i}") for i, v in enumerate(targets)]
         metrics.append(F.count(F.lit(1)).alias("all"))
         obs = Observation()
-        (df.withColumn(part, F.col(key)).observe(obs, *metrics)
-         .write.mode("errorifexists").partitionBy(part).parquet(staged))
+        out = df.withColumn(part, F.col(key))
+        if self.rebalance_writes:
+            out = out.hint("rebalance", part)
+        (out.observe(obs, *metrics).write.mode("errorifexists").partitionBy(part).parquet(staged))
         got = obs.get
         counts = {v: int(got[f"n{i}"]) for i, v in enumerate(targets)}
         if sum(counts.values()) != int(got["all"]):
@@ -193,7 +199,8 @@ class Lake:
                    for i, d in enumerate(diseases)]
         metrics.append(F.count(F.lit(1)).alias("all"))
         obs = Observation()
-        (df.observe(obs, *metrics).write.mode("errorifexists")
+        out = df.hint("rebalance", spec.DISEASE_COL) if self.rebalance_writes else df
+        (out.observe(obs, *metrics).write.mode("errorifexists")
          .partitionBy(spec.DISEASE_COL).parquet(staged))
         got = obs.get
         counts = {d: int(got[f"n{i}"]) for i, d in enumerate(diseases)}
