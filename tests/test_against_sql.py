@@ -3,7 +3,7 @@
 import pytest
 
 from vigilake import jobs
-from vigilake.plans import layer_sql as sql
+from vigilake import jobs_sql as sql
 
 from helpers import assert_same, duck
 

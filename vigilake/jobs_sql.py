@@ -1,4 +1,4 @@
-"""The lake's layers stated in DuckDB SQL over the extract tables.
+"""DuckDB SQL stating what each job and report in ``vigilake.jobs`` returns.
 
 The extract tables are registered as views under their names. ``LAYERS_SQL`` is a WITH
 clause defining the cleaned dimension, bronze, silver and gold; each report appends its own
