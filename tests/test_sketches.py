@@ -78,3 +78,20 @@ def test_reporting_delay(spark, src):
     for r in jobs.reporting_delay_quantiles(spark, src).collect():
         vals = m[m.doenca == r.doenca].delay.values
         assert _rank_ok(vals, r.mediana_dias, 0.5) and _rank_ok(vals, r.p90_dias, 0.9)
+
+
+def test_heavy_hitters_bound_with_small_summaries(spark, src, resident):
+    from vigilake.operators.approx import approx_top_municipalities
+    capacity, share = 40, 0.03
+    out = approx_top_municipalities(derived.bronze_monthly(spark, src), share=share, capacity=capacity).collect()
+    got = {(r.doenca, r.codigo_municipio): r.casos for r in out}
+    per = resident.groupby(["doenca", "codigo_municipio"]).casos_mes.sum()
+    total = resident.groupby("doenca").casos_mes.sum()
+    positive = resident[resident.casos_mes > 0].groupby("doenca").casos_mes.sum()
+    for (d, c), v in per.items():
+        slack = positive.get(d, 0) / (capacity + 1)
+        if total[d] and v >= share * total[d]:
+            assert (d, c) in got
+        if (d, c) in got:
+            assert v >= share * total[d] - slack
+            assert v - slack <= got[(d, c)] <= v

@@ -61,12 +61,24 @@ def reporting_delay_quantiles(batches: DataFrame, monthly_source: DataFrame) ->
                               {"mediana_dias": 0.5, "p90_dias": 0.9})
 
 
-def _misra_gries(capacity: int, key: str, item: str, value: str):
-    """Per-partition Misra-Gries summary of ``value`` weights per (key, item).
+def _heavy_hitter_summary(capacity: int, key: str, item: str, value: str):
+    """Per-partition summary for heavy hitters, as rows (kind, key, item, value).
 
+    kind 'mg': Misra-Gries counters over positive values (at most ``capacity`` per key);
+    kind 'neg': exact per-item sums of negative values (corrections);
+    kind 'total' / 'pos': the partition's total and positive total per key.
     The closure captures only plain values, so executors need nothing but pandas.
     """
-    def prune(acc):
+    def prune(acc, limit):
+        """Reduce every key to ``capacity`` counters once it holds more than ``limit``.
+
+        Subtracting the (capacity+1)-th largest counter from all of a key's counters removes
+        that amount from at least capacity+1 counters, so the Misra-Gries bound holds however
+        late the reduction happens.
+        """
+        sizes = acc.groupby(level=0, sort=False).size()
+        if not (sizes > limit).any():
+            return acc
         parts = []
         for _, grp in acc.groupby(level=0, sort=False):
             if len(grp) > capacity:
@@ -75,42 +87,77 @@ def _misra_gries(capacity: int, key: str, item: str, value: str):
                 grp = grp.iloc[:capacity] - cut
                 grp = grp[grp > 0]
             parts.append(grp)
-        return pd.concat(parts) if parts else acc
+        return pd.concat(parts)
 
     def summarise(batches):
-        acc = None
+        acc = neg = totals = positives = None
+        buffered, size = [], 0
+
+        def fold(pdf):
+            nonlocal acc, neg, totals, positives
+            pos_rows = pdf[pdf[value] > 0]
+            neg_rows = pdf[pdf[value] < 0]
+            part = pos_rows.groupby([key, item], sort=False)[value].sum()
+            acc = part if acc is None else acc.add(part, fill_value=0)
+            acc = prune(acc, 2 * capacity)
+            n = neg_rows.groupby([key, item], sort=False)[value].sum()
+            neg = n if neg is None else neg.add(n, fill_value=0)
+            t = pdf.groupby(key, sort=False)[value].sum()
+            totals = t if totals is None else totals.add(t, fill_value=0)
+            p = pos_rows.groupby(key, sort=False)[value].sum()
+            positives = p if positives is None else positives.add(p, fill_value=0)
+
         for pdf in batches:
             if pdf.empty:
                 continue
-            part = pdf.groupby([key, item], sort=False)[value].sum()
-            acc = part if acc is None else acc.add(part, fill_value=0)
-            acc = prune(acc)
-        if acc is not None and len(acc):
-            yield acc.astype("int64").rename(value).reset_index()
+            buffered.append(pdf)
+            size += len(pdf)
+            if size >= 250_000:
+                fold(pd.concat(buffered))
+                buffered, size = [], 0
+        if buffered:
+            fold(pd.concat(buffered))
+        if acc is not None:
+            acc = prune(acc, capacity)
+        out = []
+        for kind, series in (("mg", acc), ("neg", neg)):
+            if series is not None and len(series):
+                out.append(series.astype("int64").rename(value).reset_index().assign(kind=kind))
+        for kind, series in (("total", totals), ("pos", positives)):
+            if series is not None and len(series):
+                out.append(series.astype("int64").rename(value).reset_index().assign(kind=kind, **{item: None}))
+        if out:
+            yield pd.concat(out)[["kind", key, item, value]]
     return summarise
 
 
 def approx_top_municipalities(bronze_monthly: DataFrame, share: float = 0.01, capacity: int = 5000) -> DataFrame:
     """Codes holding at least ``share`` of a disease's resident monthly cases.
 
-    Each partition keeps a Misra-Gries heavy-hitter summary of ``capacity`` counters per
-    disease over its positive counts (each under-estimated by at most 1/(capacity+1) of the
-    positive cases); summaries are merged by summing counters, and the rare negative
-    corrections are added exactly. Reported: codes whose estimate reaches ``share`` of the
-    disease total less the summary's error bound. Only summaries and corrections shuffle.
+    One pass over the rows: each partition keeps a Misra-Gries heavy-hitter summary of
+    ``capacity`` counters per disease over its positive counts (each under-estimated by at
+    most 1/(capacity+1) of the positive cases), exact sums of the rare negative corrections,
+    and its disease totals. Summaries are merged by summing counters. Reported: codes whose
+    estimate reaches ``share`` of the disease total less the summary's error bound. Only the
+    summaries shuffle.
     """
     rows = residents(bronze_monthly).select(spec.DISEASE_COL, spec.CODE, "casos_mes")
-    schema = f"{spec.DISEASE_COL} string, {spec.CODE} string, casos_mes long"
-    positive = rows.where(F.col("casos_mes") > 0)
-    summaries = positive.mapInPandas(_misra_gries(capacity, spec.DISEASE_COL, spec.CODE, "casos_mes"), schema)
-    corrections = rows.where(F.col("casos_mes") < 0)
-    est = summaries.unionByName(corrections).groupBy(spec.DISEASE_COL, spec.CODE).agg(
-        F.sum("casos_mes").alias("casos"))
-    totals = rows.groupBy(spec.DISEASE_COL).agg(
-        F.sum("casos_mes").alias("_total"), F.sum(F.when(F.col("casos_mes") > 0, F.col("casos_mes"))).alias("_pos"))
+    schema = f"kind string, {spec.DISEASE_COL} string, {spec.CODE} string, casos_mes long"
+    summaries = rows.mapInPandas(_heavy_hitter_summary(capacity, spec.DISEASE_COL, spec.CODE, "casos_mes"), schema)
+    v, kind = F.col("casos_mes"), F.col("kind")
+    # Totals ride on rows with a NULL code (bronze codes are never NULL); one aggregation
+    # merges counters and totals, and a window over the merged summary (one row per
+    # candidate code) spreads each disease's totals to its candidates.
+    merged = summaries.groupBy(spec.DISEASE_COL, spec.CODE).agg(
+        F.sum(F.when(kind.isin("mg", "neg"), v)).alias("casos"),
+        F.sum(F.when(kind == "total", v)).alias("_total"),
+        F.sum(F.when(kind == "pos", v)).alias("_pos"))
+    per_disease = Window.partitionBy(spec.DISEASE_COL)
+    spread = merged.withColumn("_t", F.max("_total").over(per_disease)).withColumn(
+        "_p", F.coalesce(F.max("_pos").over(per_disease), F.lit(0)))
     slack = 1.0 / (capacity + 1)
-    return (est.join(totals, spec.DISEASE_COL)
-            .where(F.col("casos") >= F.col("_total") * F.lit(share) - F.col("_pos") * F.lit(slack))
+    return (spread.where(F.col("casos").isNotNull()
+                         & (F.col("casos") >= F.col("_t") * F.lit(share) - F.col("_p") * F.lit(slack)))
             .select(spec.DISEASE_COL, spec.CODE, F.col("casos").cast("long").alias("casos")))
 
 
