@@ -7,7 +7,7 @@ from vigilake import jobs, spec
 from vigilake.functions.cleaning import bronze_rule
 from vigilake.plans import bronze as bronze_jobs
 from vigilake.plans import layers
-from vigilake.plans.incremental import BatchAppender, merge_batches
+from vigilake.plans.incremental import BatchAppender, merge_batches, read_merged
 from vigilake.sources import extracts
 from vigilake.sources.lake import Lake
 
@@ -101,10 +101,23 @@ def test_merge_is_order_independent_and_idempotent(spark, src):
     merge_batches(lake, b, odd)
     merge_batches(lake, b, odd)
     merge_batches(lake, c, rows)
-    ra, rb, rc = (sorted(map(tuple, lake.read(p).collect())) for p in (a, b, c))
+    ra, rb, rc = (sorted(map(tuple, read_merged(lake, p).collect())) for p in (a, b, c))
     assert ra == rb == rc
 
 
+def test_merge_rewrites_only_touched_diseases(spark, src):
+    rows = bronze_rule(extracts.monthly(spark, src), "mensal")
+    lake = Lake.fresh(spark)
+    target = f"{lake.root}/merged"
+    merge_batches(lake, target, rows)
+    fs, _ = lake._fs(target)
+    before = {st.getPath().getName(): st.getModificationTime() for st in fs.listStatus(lake._jpath(target))}
+    written = merge_batches(lake, target, rows.where(F.col("doenca") == "malaria"))
+    after = {st.getPath().getName(): st.getModificationTime() for st in fs.listStatus(lake._jpath(target))}
+    assert list(written) == ["malaria"]
+    assert all(after[k] == before[k] for k in before if k != "doenca=malaria")
+
+
 def test_replace_disease_keeps_others(spark, src):
     before = jobs.silver_annual_tolerant(spark, src)
     after = jobs.replace_disease_partition(spark, src, "malaria")

@@ -18,7 +18,7 @@ from vigilake.functions.cleaning import bronze_rule
 from vigilake.operators import approx, breakdowns, explore, gold, quality, regional, series, silver
 from vigilake.plans import bronze as bronze_jobs
 from vigilake.plans import derived, layers
-from vigilake.plans.incremental import BatchAppender, merge_batches, quarantine
+from vigilake.plans.incremental import BatchAppender, merge_batches, quarantine, read_merged
 from vigilake.sources import extracts
 from vigilake.sources.lake import Lake
 from vigilake.streaming import jobs as streaming
@@ -85,7 +85,7 @@ def merge_latest_batch_per_key(spark: SparkSession, source_dir: str) -> DataFram
     target = f"{lake.root}/bronze/mensal_mesclado"
     rows = bronze_rule(extracts.monthly(spark, source_dir), "mensal")
     merge_batches(lake, target, rows)
-    return lake.read(target).select(*latest_batch_columns())
+    return read_merged(lake, target).select(*latest_batch_columns())
 
 
 def latest_batch_columns():

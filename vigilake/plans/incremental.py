@@ -96,18 +96,30 @@ def pick_latest(rows: DataFrame) -> DataFrame:
         *MERGE_KEY, F.col("_w.casos_mes").alias("casos_mes"), F.col(f"_w.{spec.BATCH}").alias(spec.BATCH))
 
 
-def merge_batches(lake: Lake, target: str, bronze_rows: DataFrame) -> int:
+MERGED_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("casos_mes", spec.BATCH) else T.StringType())
+                              for c in MONTHLY_BRONZE_COLUMNS])
+
+
+def merge_batches(lake: Lake, target: str, bronze_rows: DataFrame) -> dict[str, int]:
     """Upsert ``bronze_rows`` (one or more batches) into the merged table at ``target``.
 
     A later batch's rows replace earlier batches' rows for the same key; re-merging a batch
-    already merged changes nothing. The new table is staged, then swapped in.
+    already merged changes nothing. The table is split into one directory per disease and
+    a merge rewrites only the diseases the incoming batches carry (staged, then swapped in);
+    the others are not read or written. Returns rows written per rewritten disease.
     """
     incoming = bronze_rows.groupBy(*MERGE_KEY, spec.BATCH).agg(F.sum("casos_mes").cast("long").alias("casos_mes")) \
         .withColumn("_novo", F.lit(1))
-    if lake.is_committed(target):
-        current = lake.read(target).select(*MERGE_KEY, "casos_mes", spec.BATCH).withColumn("_novo", F.lit(0))
-        incoming = current.unionByName(incoming)
-    return lake.replace(pick_latest(incoming).select(*MONTHLY_BRONZE_COLUMNS), target)
+    touched = [r[0] for r in bronze_rows.select(spec.DISEASE_COL).distinct().collect()]
+    if not touched:
+        return {}
+    current = lake.read_partitioned(target, MERGED_SCHEMA).where(F.col(spec.DISEASE_COL).isin(*touched))
+    combined = current.select(*MERGE_KEY, "casos_mes", spec.BATCH).withColumn("_novo", F.lit(0)).unionByName(incoming)
+    return lake.replace_partitions_at(pick_latest(combined).select(*MONTHLY_BRONZE_COLUMNS), target, touched)
+
+
+def read_merged(lake: Lake, target: str) -> DataFrame:
+    return lake.read_partitioned(target, MERGED_SCHEMA)
 
 
 def quarantine(lake: Lake, monthly_source: DataFrame, quarantine_path: str, valid_path: str) -> dict[str, int]:

@@ -189,10 +189,15 @@ class Lake:
         return counts
 
     def replace_partitions(self, df: DataFrame, grain: str, diseases) -> dict[str, int]:
-        """Replace the silver directories of ``diseases`` with ``df``'s rows, per disease.
+        """Replace the silver directories of ``diseases`` with ``df``'s rows, per disease."""
+        return self.replace_partitions_at(df, self.silver_root(grain), diseases)
+
+    def replace_partitions_at(self, df: DataFrame, root: str, diseases) -> dict[str, int]:
+        """Replace the ``doenca=<d>`` directories under ``root`` for ``diseases``, per disease.
 
         Files carry no disease column (the directory names it); a disease that becomes
-        empty loses its directory, so its old rows disappear.
+        empty keeps a committed directory without rows, so its old rows disappear. Other
+        diseases' directories are not touched.
         """
         staged = self._scratch("staging")
         metrics = [F.count(F.when(F.col(spec.DISEASE_COL) == F.lit(d), 1)).alias(f"n{i}")
@@ -208,7 +213,7 @@ class Lake:
             self._delete_own(staged)
             raise ValueError("silver rows for a disease outside the rebuilt set")
         for d in diseases:
-            target = self.silver_path(d, grain)
+            target = f"{root}/{spec.DISEASE_COL}={d}"
             if counts[d] > 0:
                 self._swap_in(f"{staged}/{spec.DISEASE_COL}={d}", target)
             else:
@@ -225,8 +230,11 @@ class Lake:
 
     def read_silver(self, grain: str) -> DataFrame:
         """All diseases of a silver grain, read with an explicit schema (keys stay text)."""
-        schema = SILVER_SCHEMAS[grain]
-        root = self.silver_root(grain)
+        return self.read_partitioned(self.silver_root(grain), SILVER_SCHEMAS[grain])
+
+    def read_partitioned(self, root: str, schema: T.StructType) -> DataFrame:
+        """A table of ``doenca=<d>`` directories, with the disease as a column; a filter on
+        the disease prunes directories."""
         if not self.exists(root):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.names)
