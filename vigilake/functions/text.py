@@ -18,7 +18,10 @@ _EDGE_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 # Python's title() upper-cases a character after any non-cased character and lower-cases it
 # after a cased one; "cased" is Unicode Lowercase, Uppercase or Titlecase_Letter.
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
+# Spark's initcap title-cases only after a space. A private-use mark plus a space is put in
+# front of every cased run that follows another non-cased character, then removed again.
+_MARK = "\ue000"
+_RUN_START = rf"([^{_CASED} ])(?=[{_CASED}])"
 
 
 
@@ -39,13 +42,13 @@ def strip_space(col: Column) -> Column:
 
 
 def title_case(col: Column) -> Column:
-    """Title-case text by Python's rule: each run of cased letters gets one capital."""
-    runs = F.regexp_extract_all(col, F.lit(_CASE_RUNS), 0)
-    cap = F.transform(
-        runs,
-        lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(r.substr(F.lit(2), F.length(r)))),
-    )
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cap, ""))
+    """Title-case text by Python's rule: each run of cased letters gets one capital.
+
+    Built from ``regexp_replace`` and ``initcap`` so it stays inside whole-stage codegen.
+    Text already holding the private-use mark U+E000 would lose it.
+    """
+    marked = F.regexp_replace(col, F.lit(_RUN_START), F.lit(f"$1{_MARK} "))
+    return F.regexp_replace(F.initcap(marked), F.lit(f"{_MARK} "), F.lit(""))
 
 
 def bounded(col: Column, width: int) -> Column:

@@ -234,8 +234,11 @@ def slice_cases(spark: SparkSession, source_dir: str, doenca: str | None = "deng
 
 
 def _top(spark, source_dir, k, with_geo, doenca, ano, regiao, uf):
-    src_year = derived.gold_municipality_year(spark, source_dir)
-    src_all = derived.gold_municipality(spark, source_dir)
+    """Rank from municipality-year gold when a year is given, else from all-years gold."""
+    if ano is not None:
+        src_year, src_all = derived.gold_municipality_year(spark, source_dir), None
+    else:
+        src_year, src_all = None, derived.gold_municipality(spark, source_dir)
     return explore.top_municipalities(src_year, src_all, k, doenca, ano, regiao, uf, with_geo=with_geo)
 
 
