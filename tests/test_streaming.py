@@ -43,10 +43,12 @@ def test_ingest_restarts_without_loss_or_doubles(spark, landing):
     expected = jobs.bronze_monthly_load(spark, src)
     assert sorted(map(tuple, job.read().collect())) == sorted(map(tuple, expected.collect()))
 
-    gold = streaming.GoldStream(lake, "casos_mensais")
+    gold = streaming.GoldStream(lake, "casos_mensais", keys=streaming.MONTHLY_GOLD_KEYS,
+                                schema=streaming.MONTHLY_GOLD_SCHEMA)
     gold.run(streaming.monthly_gold_stream(spark, folder, streaming._stream(spark, folder, "notif_mensal", max_files=1)))
-    assert sorted(map(tuple, gold.read().collect()), key=str) == \
-        sorted(map(tuple, jobs.gold_monthly_cases(spark, src).collect()), key=str)
+    want = jobs.gold_monthly_cases(spark, src)
+    assert sorted(map(tuple, gold.read().select(*want.columns).collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
 
 
 def test_kpi_stream_equals_batch(spark, data_dir):

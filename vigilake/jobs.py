@@ -433,7 +433,8 @@ def streaming_bronze_monthly_ingest(spark: SparkSession, source_dir: str) -> Dat
 
 def streaming_monthly_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
-    job = streaming.GoldStream(lake, "casos_mensais")
+    job = streaming.GoldStream(lake, "casos_mensais", keys=streaming.MONTHLY_GOLD_KEYS,
+                               schema=streaming.MONTHLY_GOLD_SCHEMA)
     job.run(streaming.monthly_gold_stream(spark, source_dir, streaming._stream(spark, source_dir, spec.MONTHLY_SOURCE)))
     return job.read()
 

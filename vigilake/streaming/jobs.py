@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilake import spec
 from vigilake.functions.cleaning import bronze_rule, clean_dimension
@@ -69,27 +70,51 @@ class MonthlyBronzeStream:
 
 
 class GoldStream:
-    """A streaming aggregation whose complete result replaces a gold table every epoch."""
+    """A streaming aggregation maintained as a gold table.
 
-    def __init__(self, lake: Lake, table: str, finish=None):
+    With ``keys`` the query runs in update mode: each epoch carries only the groups whose
+    totals changed, and they are merged into the directories of the diseases they belong
+    to (other diseases are not rewritten). A replayed epoch carries the same absolute
+    totals, so the merge is idempotent. Without ``keys`` (small results such as the KPI)
+    the complete result replaces the table every epoch, after ``finish``.
+    """
+
+    def __init__(self, lake: Lake, table: str, keys=None, schema: T.StructType | None = None, finish=None):
         self.lake = lake
         self.target = lake.gold_path(table)
         self.checkpoint = f"{lake.root}/_checkpoints/gold_{table}"
-        self.finish = finish
+        self.keys, self.schema, self.finish = keys, schema, finish
 
-    def _write_epoch(self, df: DataFrame, epoch_id: int) -> None:
+    def _replace_epoch(self, df: DataFrame, epoch_id: int) -> None:
         out = self.finish(df) if self.finish else df
         self.lake.replace(out, self.target)
 
+    def _merge_epoch(self, df: DataFrame, epoch_id: int) -> None:
+        touched = [r[0] for r in df.select(spec.DISEASE_COL).distinct().collect()]
+        if not touched:
+            return
+        current = self.lake.read_partitioned(self.target, self.schema).where(F.col(spec.DISEASE_COL).isin(*touched))
+        cond = [current[k].eqNullSafe(df[k]) for k in self.keys]
+        kept = current.join(df, cond, "left_anti")
+        self.lake.replace_partitions_at(kept.unionByName(df.select(*self.schema.names)), self.target, touched)
+
     def run(self, aggregated: DataFrame) -> None:
-        q = (aggregated.writeStream.outputMode("complete").foreachBatch(self._write_epoch)
+        mode, sink = ("update", self._merge_epoch) if self.keys else ("complete", self._replace_epoch)
+        q = (aggregated.writeStream.outputMode(mode).foreachBatch(sink)
              .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         _run(q)
 
     def read(self) -> DataFrame:
+        if self.keys:
+            return self.lake.read_partitioned(self.target, self.schema)
         return self.lake.read(self.target)
 
 
+MONTHLY_GOLD_KEYS = (spec.CODE, spec.NAME, spec.YEAR, spec.MONTH, spec.DISEASE_COL)
+MONTHLY_GOLD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MONTHLY_GOLD_KEYS]
+                                   + [T.StructField("casos_mes", T.LongType())])
+
+
 def monthly_gold_stream(spark: SparkSession, source_dir: str, stream: DataFrame) -> DataFrame:
     """Monthly gold as a streaming aggregation: bronze rule, static name join, residents."""
     dim = clean_dimension(extracts.dimension(spark, source_dir))
