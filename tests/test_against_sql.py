@@ -63,6 +63,9 @@ CASES = {
     "monthly_exact_duplicates": (jobs.monthly_exact_duplicates, sql.MONTHLY_EXACT_DUPLICATES_SQL),
     "batch_row_counts": (jobs.batch_row_counts, sql.BATCH_ROW_COUNTS_SQL),
     "late_rows_by_batch": (jobs.late_rows_by_batch, sql.LATE_ROWS_BY_BATCH_SQL),
+    "reporting_delay_quantiles": (jobs.reporting_delay_quantiles, sql.REPORTING_DELAY_QUANTILES_SQL),
+    "reporting_delay_by_channel": (jobs.reporting_delay_by_channel, sql.REPORTING_DELAY_BY_CHANNEL_SQL),
+    "top_municipalities_by_region": (jobs.top_municipalities_by_region, sql.TOP_MUNICIPALITIES_BY_REGION_SQL),
 }
 
 

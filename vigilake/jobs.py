@@ -313,6 +313,10 @@ def top_municipalities_per_uf(spark: SparkSession, source_dir: str) -> DataFrame
     return regional.top_municipalities_per_uf(derived.gold_municipality(spark, source_dir))
 
 
+def top_municipalities_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regional.top_municipalities_by_region(derived.gold_municipality(spark, source_dir))
+
+
 def dengue_series_combined(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional.dengue_series_combined(derived.gold_municipality_year(spark, source_dir))
 
@@ -418,6 +422,10 @@ def reporting_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     return approx.reporting_delay_quantiles(extracts.batches(spark, source_dir), extracts.monthly(spark, source_dir))
 
 
+def reporting_delay_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.reporting_delay_by_channel(extracts.batches(spark, source_dir), extracts.monthly(spark, source_dir))
+
+
 def stratified_row_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.stratified_row_sample(extracts.monthly(spark, source_dir))
 

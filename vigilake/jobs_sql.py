@@ -445,3 +445,33 @@ SILVER_ANNUAL_STRICT_SQL = LAYERS_SQL + (
 UFS_FOR_REGION_SQL = LAYERS_SQL + f"""
 SELECT DISTINCT g.regiao, g.uf FROM gold_mun_ano x {_GEO} WHERE g.uf IS NOT NULL
 """
+
+TOP_MUNICIPALITIES_BY_REGION_SQL = LAYERS_SQL + f"""
+SELECT doenca, regiao, CAST(rank AS INTEGER) AS rank, codigo_municipio, total_casos FROM (
+  SELECT x.doenca, g.regiao, x.codigo_municipio, x.total_casos,
+         row_number() OVER (PARTITION BY x.doenca, g.regiao ORDER BY x.total_casos DESC, x.codigo_municipio) AS rank
+  FROM {_PER_CODE} x {_GEO} WHERE g.regiao IS NOT NULL) WHERE rank <= 5
+"""
+
+
+def _delay_quantiles_sql(key_expr: str, key: str) -> str:
+    """Exact lower quantiles of the reporting delay per ``key``: the smallest delay whose
+    1-based rank reaches ceil(p x rows)."""
+    return f"""
+WITH d AS (
+  SELECT {key_expr} AS {key},
+         date_diff('day', CAST(make_date(CAST(m.ano AS INTEGER), CAST(m.mes AS INTEGER), 1) + INTERVAL 1 MONTH AS DATE),
+                   CAST(l.carregado_em AT TIME ZONE 'UTC' AS DATE)) AS delay
+  FROM notif_mensal m JOIN lote_carga l ON m.id_lote = l.id_lote
+  WHERE {_VALID_MONTH.replace('ano', 'm.ano').replace('mes', 'm.mes')}),
+r AS (SELECT {key}, delay, row_number() OVER (PARTITION BY {key} ORDER BY delay) AS rn,
+             count(*) OVER (PARTITION BY {key}) AS n FROM d)
+SELECT {key},
+       CAST(min(delay) FILTER (WHERE rn >= greatest(ceil(n * 0.5), 1)) AS BIGINT) AS mediana_dias,
+       CAST(min(delay) FILTER (WHERE rn >= greatest(ceil(n * 0.9), 1)) AS BIGINT) AS p90_dias
+FROM r GROUP BY {key}
+"""
+
+
+REPORTING_DELAY_QUANTILES_SQL = _delay_quantiles_sql("m.doenca", "doenca")
+REPORTING_DELAY_BY_CHANNEL_SQL = _delay_quantiles_sql("l.origem", "origem")

@@ -43,21 +43,33 @@ def weighted_quantiles(df: DataFrame, keys, value: str, weight: str, probs: dict
     return d.groupBy(*keys).agg(*aggs)
 
 
-def reporting_delay_quantiles(batches: DataFrame, monthly_source: DataFrame) -> DataFrame:
-    """Median and p90 of the days from the end of the reported month to the batch load.
+def _delays(batches: DataFrame, monthly_source: DataFrame, key: str) -> DataFrame:
+    """(key, delay in days, rows) for monthly rows with a valid year and month.
 
-    Rows are counted per (disease, batch, year, month) before joining the batch table,
-    then per (disease, delay); the quantiles are exact on those weights.
+    Rows are counted per (disease, batch, year, month) before meeting the batch table, so
+    the join sees batch-sized inputs; the delay is whole UTC days from the first day of
+    the month after the reported one to the batch's load time.
     """
     from vigilake.functions.text import is_calendar_month, is_four_digit_year, utc_date
 
     valid = monthly_source.where(is_four_digit_year(F.col(spec.YEAR)) & is_calendar_month(F.col(spec.MONTH)))
     pts = valid.groupBy(spec.DISEASE_COL, spec.BATCH, spec.YEAR, spec.MONTH).agg(F.count(F.lit(1)).alias("_n"))
-    j = pts.join(batches.select(spec.BATCH, "carregado_em"), spec.BATCH)
+    j = pts.join(batches.select(spec.BATCH, "carregado_em", "origem"), spec.BATCH)
     month_start = F.make_date(F.col(spec.YEAR).cast("int"), F.col(spec.MONTH).cast("int"), F.lit(1))
     delay = F.datediff(utc_date(F.col("carregado_em")), F.add_months(month_start, 1))
-    per_delay = j.groupBy(spec.DISEASE_COL, delay.alias("_d")).agg(F.sum("_n").alias("_w"))
-    return weighted_quantiles(per_delay, [spec.DISEASE_COL], "_d", "_w",
+    return j.groupBy(F.col(key), delay.alias("_d")).agg(F.sum("_n").alias("_w"))
+
+
+def reporting_delay_quantiles(batches: DataFrame, monthly_source: DataFrame) -> DataFrame:
+    """Median and p90 of the days from the end of the reported month to the batch load,
+    per disease; exact quantiles over per-delay row counts."""
+    return weighted_quantiles(_delays(batches, monthly_source, spec.DISEASE_COL), [spec.DISEASE_COL], "_d", "_w",
+                              {"mediana_dias": 0.5, "p90_dias": 0.9})
+
+
+def reporting_delay_by_channel(batches: DataFrame, monthly_source: DataFrame) -> DataFrame:
+    """The same delay quantiles per extract channel (origem), to show which channel lags."""
+    return weighted_quantiles(_delays(batches, monthly_source, "origem"), ["origem"], "_d", "_w",
                               {"mediana_dias": 0.5, "p90_dias": 0.9})
 
 

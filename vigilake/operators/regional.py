@@ -119,3 +119,12 @@ def gold_totals_consistency(kpi: DataFrame, gold_municipality_year: DataFrame, g
     same = (F.col("kpi") == F.col("por_ano")) & (F.col("por_ano") == F.col("por_municipio"))
     none = F.col("kpi").isNull() & F.col("por_ano").isNull() & F.col("por_municipio").isNull()
     return g.withColumn("iguais", F.coalesce(same, F.lit(False)) | none)
+
+
+def top_municipalities_by_region(gold_municipality: DataFrame, k: int = 5) -> DataFrame:
+    """The k codes with most resident cases in each region, per disease (unknown states left out)."""
+    codes = per_code(gold_municipality).withColumn("regiao", region_of_uf(uf_of(F.col(spec.CODE)))) \
+        .where(F.col("regiao").isNotNull())
+    w = Window.partitionBy(spec.DISEASE_COL, "regiao").orderBy(F.col("total_casos").desc(), F.col(spec.CODE).asc())
+    return (codes.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select(spec.DISEASE_COL, "regiao", "rank", spec.CODE, "total_casos"))
