@@ -11,7 +11,7 @@ Layout under a root directory::
 A table counts as present only when its directory holds a ``_SUCCESS`` commit marker.
 Every replacement is staged: the new data is written to a private staging directory and
 swapped in only after the write has committed, so a failed job leaves the previous table
-intact. The swap is two renames; on HDFS they are atomic per directory, on object stores
+intact. Replaced versions move to ``_retired/`` under the root and are not deleted. The swap is two renames; on HDFS they are atomic per directory, on object stores
 they are copies, so concurrent readers there can briefly see no table.
 """
 
@@ -99,31 +99,33 @@ class Lake:
         fs.create(self._jpath(f"{path}/{COMMIT_MARKER}"), True).close()
 
     def _delete_own(self, path: str) -> None:
-        """Delete a staging or trash directory this lake created in the current run."""
+        """Delete a staging directory this lake created in the current run."""
         fs, p = self._fs(path)
         if fs.exists(p):
             fs.delete(p, True)
 
     def _swap_in(self, staged: str, target: str) -> None:
-        """Move a committed staging directory into place, retiring the previous table."""
+        """Move a committed staging directory into place.
+
+        The previous table, if any, is moved aside to ``_retired/`` under the lake root and
+        kept there (a rollback point; pruning old versions is left to the operator).
+        """
         fs, target_p = self._fs(target)
         parent = target_p.getParent()
         if not fs.exists(parent):
             fs.mkdirs(parent)
-        trash = None
+        retired = None
         if fs.exists(target_p):
-            trash = self._scratch("trash")
-            fs.mkdirs(self._jpath(trash).getParent())
-            if not fs.rename(target_p, self._jpath(trash)):
+            retired = self._scratch("retired")
+            fs.mkdirs(self._jpath(retired).getParent())
+            if not fs.rename(target_p, self._jpath(retired)):
                 raise OSError(f"could not retire {target}")
         if not fs.rename(self._jpath(staged), target_p):
-            if trash is not None:
-                fs.rename(self._jpath(trash), target_p)
+            if retired is not None:
+                fs.rename(self._jpath(retired), target_p)
             raise OSError(f"could not swap in {target}")
         if not self.is_committed(target):
             self._mark_committed(target)
-        if trash is not None:
-            self._delete_own(trash)
 
     def empty_partition(self, target: str) -> None:
         """Replace a silver directory with a committed directory that holds no rows."""

@@ -45,8 +45,8 @@ class MonthlyBronzeStream:
 
     def _write_epoch(self, df: DataFrame, epoch_id: int) -> None:
         rows = bronze_rule(df, "mensal").withColumn("_tabela", F.concat(F.col(spec.DISEASE_COL), F.lit("_mensal")))
-        staged = f"{self.lake.root}/_staging/stream-{epoch_id}-{id(df)}"
-        rows.write.mode("overwrite").partitionBy("_tabela").parquet(staged)
+        staged = self.lake._scratch("staging")
+        rows.write.mode("errorifexists").partitionBy("_tabela").parquet(staged)
         fs, staged_p = self.lake._fs(staged)
         for status in fs.listStatus(staged_p):
             name = status.getPath().getName()
