@@ -146,3 +146,20 @@ def test_utc_date_ignores_session_zone(spark):
         assert str(df.select(utc_date(F.col("t"))).first()[0]) == "2010-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_year_predicates_tile_the_text_range():
+    import duckdb
+
+    from vigilake.sources.extracts import year_range_predicates
+    # made-up year values, clean and dirty, for the test
+    values = ["2006", "2007", "201", "2012 ", " 2015", "2O10", "15", "2025", "2025 ", "2026", None]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t(ano VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?)", [(v,) for v in values])
+    hits = {}
+    for p in year_range_predicates("ano"):
+        for (v,) in con.execute(f"SELECT ano FROM t WHERE {p}").fetchall():
+            hits[v] = hits.get(v, 0) + 1
+    kept = {v for v in values if v is not None and "2007" <= v <= "2025"}
+    assert set(hits) == kept and all(n == 1 for n in hits.values())

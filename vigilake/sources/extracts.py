@@ -52,18 +52,30 @@ def diseases_frame(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in spec.DISEASES])).alias(spec.DISEASE_COL))
 
 
+def year_range_predicates(column: str, first: str = spec.FIRST_YEAR, last: str = spec.LAST_YEAR) -> list[str]:
+    """Disjoint text ranges that together cover exactly ``first <= column <= last``.
+
+    One range per year start, so dirty values that still fall inside the text range (such
+    as ``'201'`` or ``'2012 '``) land in exactly one partition. Assumes the database orders
+    the column's text by code point, as the bronze year rule does.
+    """
+    years = [str(y) for y in range(int(first), int(last) + 1)]
+    preds = [f"{column} >= '{a}' AND {column} < '{b}'" for a, b in zip(years, years[1:])]
+    preds.append(f"{column} >= '{years[-1]}' AND {column} <= '{last}'")
+    return preds
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-                    year_column: str | None = None, years: tuple[int, int] | None = None) -> DataFrame:
-    """Read a source table over JDBC, split into one partition per year when asked.
+                    year_column: str | None = None) -> DataFrame:
+    """Read a source table over JDBC, one partition per year range when ``year_column`` is set.
 
-    The year predicates are disjoint, so executors read the table in parallel and no rows
-    pass through the driver. Without them, the read is a single partition.
+    The ranges are disjoint and cover the bronze year range exactly, so executors read the
+    table in parallel, rows outside the range are never transferred, and no rows pass
+    through the driver. Without a year column, the read is a single partition.
     """
     props = dict(properties or {})
-    if year_column and years:
-        first, last = years
-        predicates = [f"{year_column} = '{y}'" for y in range(first, last + 1)]
-        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    if year_column:
+        return spark.read.jdbc(url, table, predicates=year_range_predicates(year_column), properties=props)
     return spark.read.jdbc(url, table, properties=props)
 
 
