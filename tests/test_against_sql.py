@@ -72,8 +72,6 @@ CASES = {
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_dir, sample, name):
-    if sample == "odd" and name.startswith(("bronze_", "refresh_", "replace_")):
-        pytest.skip("jobs are covered on the odd sample by their report counterparts")
     fn, statement = CASES[name]
     source = f"{data_dir}/{sample}"
     assert_same(fn(spark, source), duck(source), statement)
