@@ -15,15 +15,26 @@ from vigilake.functions.geo import uf_of
 from vigilake.functions.text import is_calendar_month, is_four_digit_year
 
 
+def _by_series(gold: DataFrame, keys) -> DataFrame:
+    """Hash-partition gold rows by the series keys once.
+
+    The per-period re-aggregation and the per-series window that follow both accept this
+    partitioning, so neither shuffles again. Gold holds one row per period and name, so a
+    hot municipality's series is small; raw rows are never partitioned this way.
+    """
+    return gold.repartition(*keys) if spec.CODE in keys else gold
+
+
 def _yearly(gold_municipality_year: DataFrame, keys) -> DataFrame:
-    return (gold_municipality_year.where(is_four_digit_year(F.col(spec.YEAR)))
-            .groupBy(*keys, spec.YEAR).agg(F.sum("casos_ano").cast("long").alias("casos")))
+    valid = gold_municipality_year.where(is_four_digit_year(F.col(spec.YEAR)))
+    return _by_series(valid, keys).groupBy(*keys, spec.YEAR).agg(F.sum("casos_ano").cast("long").alias("casos"))
 
 
 def _monthly_points(gold_monthly: DataFrame, keys) -> DataFrame:
     """Sum over names per keys, year and month; valid calendar points only, with a month index."""
     valid = gold_monthly.where(is_four_digit_year(F.col(spec.YEAR)) & is_calendar_month(F.col(spec.MONTH)))
-    g = valid.groupBy(*keys, spec.YEAR, spec.MONTH).agg(F.sum("casos_mes").cast("long").alias("casos_mes"))
+    g = _by_series(valid, keys).groupBy(*keys, spec.YEAR, spec.MONTH).agg(
+        F.sum("casos_mes").cast("long").alias("casos_mes"))
     return g.withColumn("_idx", F.col(spec.YEAR).cast("int") * 12 + F.col(spec.MONTH).cast("int") - 1)
 
 
@@ -59,19 +70,31 @@ def rolling_12_month_cases(gold_monthly: DataFrame) -> DataFrame:
         spec.DISEASE_COL, spec.CODE, spec.YEAR, spec.MONTH, "casos_mes", "casos_12m")
 
 
-def monthly_series_gap_fill(gold_monthly: DataFrame) -> DataFrame:
-    """Every month from each series' first to last report, 0 where nothing was reported.
+def _densify(points: DataFrame, keys, index: str, value: str, lo=None, hi=None) -> DataFrame:
+    """Fill the gaps of each series (``keys``, ordered by the integer ``index``) with 0.
 
-    The missing months are generated with ``sequence``/``explode`` per series and merged
-    with the reported points in one aggregation (no join).
+    Every reported point emits itself and the missing indices up to the next point, found
+    with ``lead`` over the series; the first point also reaches back to ``lo`` and the last
+    forward to ``hi`` when given. Runs inside the series partitioning: no union, no
+    aggregation, no join.
     """
+    w = Window.partitionBy(*keys).orderBy(index)
+    linked = points.withColumn("_nxt", F.lead(index).over(w)).withColumn("_prv", F.lag(index).over(w))
+    nxt, prv = F.col("_nxt"), F.col("_prv")
+    start = F.col(index) if lo is None else F.when(prv.isNull(), F.least(F.col(index), F.lit(lo))).otherwise(F.col(index))
+    last = F.col(index) if hi is None else F.greatest(F.col(index), F.lit(hi))
+    end = F.when(nxt.isNull(), last).otherwise(nxt - 1)
+    spans = linked.select(*keys, F.col(index).alias("_at"), F.col(value).alias("_v"),
+                          F.posexplode(F.sequence(start, end)).alias("_pos", index))
+    return spans.select(*keys, index, F.when(F.col(index) == F.col("_at"), F.col("_v"))
+                        .otherwise(F.lit(0).cast("long")).alias(value))
+
+
+def monthly_series_gap_fill(gold_monthly: DataFrame) -> DataFrame:
+    """Every month from each series' first to last report, 0 where nothing was reported."""
     keys = [spec.DISEASE_COL, spec.CODE]
-    m = _monthly_points(gold_monthly, keys)
-    bounds = m.groupBy(*keys).agg(F.min("_idx").alias("_lo"), F.max("_idx").alias("_hi"))
-    filler = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_idx"),
-                           F.lit(0).cast("long").alias("casos_mes"))
-    g = m.select(*keys, "_idx", "casos_mes").unionByName(filler).groupBy(*keys, "_idx").agg(
-        F.sum("casos_mes").cast("long").alias("casos_mes"))
+    m = _monthly_points(gold_monthly, keys).select(*keys, "_idx", "casos_mes")
+    g = _densify(m, keys, "_idx", "casos_mes")
     year = F.floor(F.col("_idx") / 12).cast("int")
     month = F.col("_idx") - year * 12 + 1
     return g.select(*keys, F.lpad(year.cast("string"), 4, "0").alias(spec.YEAR),
@@ -92,25 +115,25 @@ def endemic_channel_alerts(gold_monthly: DataFrame, first_year: int = 2012, last
     """State-months above the mean plus two sample standard deviations of the same month
     in the ``history`` previous years (absent years count 0).
 
-    The evaluation grid (every disease and state seen, every year and month of the range)
-    is generated by ``explode``; points and grid merge in one aggregation, and a range
-    window over the year gives the history sums per (disease, state, month) partition.
+    Points are summed per (disease, state, year, month) inside a (disease, state)
+    partitioning; each (disease, state, month) series is then made dense over the years
+    ``first_year - history`` to ``last_year``, and a range window over the year gives the
+    history sums. Series of a month with no report anywhere cannot raise an alert (their
+    count and limit are both 0) and are not generated.
     """
     valid = gold_monthly.where(is_four_digit_year(F.col(spec.YEAR)) & is_calendar_month(F.col(spec.MONTH)))
     pts = (valid.withColumn("uf", uf_of(F.col(spec.CODE))).where(F.col("uf").isNotNull())
            .select(spec.DISEASE_COL, "uf", F.col(spec.YEAR).cast("int").alias("_y"),
-                   F.col(spec.MONTH).cast("int").alias("_m"), F.col("casos_mes").cast("long").alias("c")))
-    pairs = pts.select(spec.DISEASE_COL, "uf").distinct()
-    grid = pairs.select(spec.DISEASE_COL, "uf", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("_y")) \
-        .select(spec.DISEASE_COL, "uf", "_y", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_m"),
-                F.lit(0).cast("long").alias("c"))
-    cells = pts.where(F.col("_y").between(first_year - history, last_year)).unionByName(grid) \
-        .groupBy(spec.DISEASE_COL, "uf", "_y", "_m").agg(F.sum("c").cast("long").alias("c"))
-    w = Window.partitionBy(spec.DISEASE_COL, "uf", "_m").orderBy("_y").rangeBetween(-history, -1)
+                   F.col(spec.MONTH).cast("int").alias("_m"), F.col("casos_mes").cast("long").alias("c"))
+           .where(F.col("_y").between(first_year - history, last_year)))
+    keys = [spec.DISEASE_COL, "uf"]
+    cells = pts.repartition(*keys).groupBy(*keys, "_m", "_y").agg(F.sum("c").cast("long").alias("c"))
+    dense = _densify(cells, keys + ["_m"], "_y", "c", lo=first_year - history, hi=last_year)
+    w = Window.partitionBy(*keys, "_m").orderBy("_y").rangeBetween(-history, -1)
     s1 = F.coalesce(F.sum(F.col("c").cast("double")).over(w), F.lit(0.0))
     s2 = F.coalesce(F.sum(F.col("c").cast("double") * F.col("c").cast("double")).over(w), F.lit(0.0))
     n = float(history)
-    stats = cells.withColumn("_s1", s1).withColumn("_s2", s2)
+    stats = dense.withColumn("_s1", s1).withColumn("_s2", s2)
     media = F.col("_s1") / n
     var = F.greatest((F.col("_s2") * n - F.col("_s1") * F.col("_s1")) / (n * (n - 1)), F.lit(0.0))
     out = (stats.where(F.col("_y").between(first_year, last_year))
