@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,16 +106,29 @@ def merge_batches(lake: Lake, target: str, bronze_rows: DataFrame) -> dict[str,
     A later batch's rows replace earlier batches' rows for the same key; re-merging a batch
     already merged changes nothing. The table is split into one directory per disease and
     a merge rewrites only the diseases the incoming batches carry (staged, then swapped in);
-    the others are not read or written. Returns rows written per rewritten disease.
+    the others are not read or written. The incoming rows are reduced per (key, batch) and
+    staged in one pass, whose observed per-disease counts name the diseases to rewrite.
+    Returns rows written per rewritten disease.
     """
-    incoming = bronze_rows.groupBy(*MERGE_KEY, spec.BATCH).agg(F.sum("casos_mes").cast("long").alias("casos_mes")) \
-        .withColumn("_novo", F.lit(1))
-    touched = [r[0] for r in bronze_rows.select(spec.DISEASE_COL).distinct().collect()]
+    incoming = bronze_rows.groupBy(*MERGE_KEY, spec.BATCH).agg(F.sum("casos_mes").cast("long").alias("casos_mes"))
+    staged = lake._scratch("staging")
+    obs = Observation()
+    metrics = [F.count(F.when(F.col(spec.DISEASE_COL) == F.lit(d), 1)).alias(f"n{i}") for i, d in enumerate(spec.DISEASES)]
+    incoming.observe(obs, *metrics, F.count(F.lit(1)).alias("all")).write.mode("errorifexists").parquet(staged)
+    got = obs.get
+    touched = [d for i, d in enumerate(spec.DISEASES) if got[f"n{i}"] > 0]
+    staged_rows = lake.spark.read.parquet(staged)
+    if sum(got[f"n{i}"] for i in range(len(spec.DISEASES))) != got["all"]:
+        touched = [r[0] for r in staged_rows.select(spec.DISEASE_COL).distinct().collect()]
     if not touched:
+        lake._delete_own(staged)
         return {}
     current = lake.read_partitioned(target, MERGED_SCHEMA).where(F.col(spec.DISEASE_COL).isin(*touched))
-    combined = current.select(*MERGE_KEY, "casos_mes", spec.BATCH).withColumn("_novo", F.lit(0)).unionByName(incoming)
-    return lake.replace_partitions_at(pick_latest(combined).select(*MONTHLY_BRONZE_COLUMNS), target, touched)
+    combined = current.select(*MERGE_KEY, "casos_mes", spec.BATCH).withColumn("_novo", F.lit(0)).unionByName(
+        staged_rows.withColumn("_novo", F.lit(1)))
+    written = lake.replace_partitions_at(pick_latest(combined).select(*MONTHLY_BRONZE_COLUMNS), target, touched)
+    lake._delete_own(staged)
+    return written
 
 
 def read_merged(lake: Lake, target: str) -> DataFrame:
