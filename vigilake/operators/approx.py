@@ -57,7 +57,9 @@ def _delays(batches: DataFrame, monthly_source: DataFrame, key: str) -> DataFram
     j = pts.join(batches.select(spec.BATCH, "carregado_em", "origem"), spec.BATCH)
     month_start = F.make_date(F.col(spec.YEAR).cast("int"), F.col(spec.MONTH).cast("int"), F.lit(1))
     delay = F.datediff(utc_date(F.col("carregado_em")), F.add_months(month_start, 1))
-    return j.groupBy(F.col(key), delay.alias("_d")).agg(F.sum("_n").alias("_w"))
+    # Partitioned by the quantile key once: the per-delay sums and the quantile window both
+    # accept it. The rows here are already one per (batch, year, month).
+    return j.repartition(key).groupBy(F.col(key), delay.alias("_d")).agg(F.sum("_n").alias("_w"))
 
 
 def reporting_delay_quantiles(batches: DataFrame, monthly_source: DataFrame) -> DataFrame:
