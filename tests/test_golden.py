@@ -122,12 +122,23 @@ def test_bronze_rule_examples(spark, tmp_path):
                           ("dengue", "0", "2010", "01", "0", 0, 1)])
 
 
-def test_unreadable_measure_fails(spark, tmp_path):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_unreadable_measure_fails(spark, ansi):
     from vigilake.functions.cleaning import bronze_rule
-    df = spark.createDataFrame([("dengue", "350001", "2010", "residencia", "abc")],
-                               "doenca string, codigo_municipio string, ano string, tipo_municipio string, casos_ano string")
-    with pytest.raises(Exception):
-        bronze_rule(df, "anual").collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([("dengue", "350001", "2010", "residencia", "abc")],
+                                   "doenca string, codigo_municipio string, ano string, tipo_municipio string, "
+                                   "casos_ano string")
+        with pytest.raises(Exception):
+            bronze_rule(df, "anual").collect()
+        ok = spark.createDataFrame([("dengue", "350001", "2010", "residencia", "-2.7"), ("dengue", "1", "2010", "r", None)],
+                                   "doenca string, codigo_municipio string, ano string, tipo_municipio string, "
+                                   "casos_ano string")
+        assert sorted(r.casos_ano for r in bronze_rule(ok, "anual").collect()) == [-2, 0]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_share_is_null_on_zero_total(spark, golden):

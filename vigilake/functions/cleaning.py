@@ -34,7 +34,10 @@ def measure_to_bigint(col: Column, dtype: T.DataType) -> Column:
         return filled.cast("long")
     if isinstance(dtype, T.StringType):
         as_double = col.cast("double")
-        return F.coalesce(F.nanvl(as_double, F.lit(None).cast("double")), F.lit(0.0)).cast("long")
+        # Under ANSI casts the cast itself fails; without them, fail explicitly.
+        checked = F.when(col.isNotNull() & as_double.isNull(),
+                         F.raise_error(F.concat(F.lit("measure is not a number: "), col))).otherwise(as_double)
+        return F.coalesce(F.nanvl(checked, F.lit(None).cast("double")), F.lit(0.0)).cast("long")
     return F.coalesce(col.cast("long"), F.lit(0).cast("long"))
 
 
