@@ -58,6 +58,7 @@ CASES = {
     "monthly_seasonality_by_disease": (jobs.monthly_seasonality_by_disease, sql.MONTHLY_SEASONALITY_BY_DISEASE_SQL),
     "endemic_channel_alerts": (jobs.endemic_channel_alerts, sql.ENDEMIC_CHANNEL_ALERTS_SQL),
     "source_quality_report": (jobs.source_quality_report, sql.SOURCE_QUALITY_REPORT_SQL),
+    "source_schema_audit": (jobs.source_schema_audit, sql.SOURCE_SCHEMA_AUDIT_SQL),
     "unmatched_municipality_codes": (jobs.unmatched_municipality_codes, sql.UNMATCHED_MUNICIPALITY_CODES_SQL),
     "duplicate_dimension_codes": (jobs.duplicate_dimension_codes, sql.DUPLICATE_DIMENSION_CODES_SQL),
     "monthly_exact_duplicates": (jobs.monthly_exact_duplicates, sql.MONTHLY_EXACT_DUPLICATES_SQL),

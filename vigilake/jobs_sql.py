@@ -475,3 +475,14 @@ FROM r GROUP BY {key}
 
 REPORTING_DELAY_QUANTILES_SQL = _delay_quantiles_sql("m.doenca", "doenca")
 REPORTING_DELAY_BY_CHANNEL_SQL = _delay_quantiles_sql("l.origem", "origem")
+
+_MEASURE_NAMES = " UNION ALL ".join(f"SELECT '{src}' AS coluna" for src, _ in spec.BREAKDOWN_MEASURES)
+
+
+def _schema_audit_sql(table: str) -> str:
+    return f"""SELECT d.doenca, m.coluna
+FROM (SELECT DISTINCT doenca FROM {table}) d, ({_MEASURE_NAMES}) m
+WHERE m.coluna NOT IN (SELECT lower(column_name) FROM information_schema.columns WHERE table_name = '{table}')"""
+
+
+SOURCE_SCHEMA_AUDIT_SQL = " UNION ALL ".join(_schema_audit_sql(t) for t in spec.ANNUAL_SOURCES)
