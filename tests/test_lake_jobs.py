@@ -142,3 +142,11 @@ def test_rebalanced_writes_hold_the_same_rows(spark, src):
     ra = bronze_jobs.read_bronze_facts(plain, "mensal", cols).collect()
     rb = bronze_jobs.read_bronze_facts(balanced, "mensal", cols).collect()
     assert sorted(map(tuple, ra)) == sorted(map(tuple, rb))
+
+
+def test_count_tables_with_only_empty_tables(spark):
+    lake = Lake.fresh(spark)
+    lake.empty_partition(lake.silver_path("colera", "anual"))
+    lake.replace(spark.range(0), lake.gold_path("vazia"))
+    counts = lake.count_tables({"a": lake.silver_path("colera", "anual"), "b": lake.gold_path("vazia")})
+    assert counts == {"a": 0, "b": 0}

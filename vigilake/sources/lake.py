@@ -141,7 +141,9 @@ class Lake:
         counts = dict.fromkeys(paths, 0)
         if not paths:
             return counts
-        files = self.spark.read.option("mergeSchema", "false").parquet(*paths.values()).select(
+        # A fixed one-column schema: no inference (empty tables have no footer to read) and
+        # no data columns decoded; only file metadata is used.
+        files = self.spark.read.schema("_row string").parquet(*paths.values()).select(
             F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)/[^/]+$", 1).alias("_dir"))
         for row in files.groupBy("_dir").count().collect():
             counts[names[row["_dir"]]] = int(row["count"])
