@@ -174,3 +174,12 @@ def test_year_predicates_tile_the_text_range():
             hits[v] = hits.get(v, 0) + 1
     kept = {v for v in values if v is not None and "2007" <= v <= "2025"}
     assert set(hits) == kept and all(n == 1 for n in hits.values())
+
+
+def test_numeric_year_column_uses_numeric_bounds(spark):
+    from vigilake.functions.cleaning import bronze_rule
+    df = spark.createDataFrame([("dengue", "350001", 2006, "residencia", 1.0), ("dengue", "350001", 2007, "residencia", 2.0),
+                                ("dengue", "350001", 2025, "residencia", 3.0), ("dengue", "350001", None, "residencia", 4.0)],
+                               "doenca string, codigo_municipio string, ano int, tipo_municipio string, casos_ano double")
+    got = sorted((r.ano, r.casos_ano) for r in bronze_rule(df, "anual").collect())
+    assert got == [("2007", 2), ("2025", 3)]

@@ -58,8 +58,12 @@ def bronze_rule(df: DataFrame, grain: str, tag: Sequence[str] = (spec.DISEASE_CO
     missing = [k for k in keys + (spec.CASES[grain],) if k not in df.columns]
     if missing:
         raise ValueError(f"source lacks required column(s) {missing}")
-    kept = df.where(year_in_range(F.col(spec.YEAR)))
     types = {f.name: f.dataType for f in df.schema.fields}
+    if isinstance(types[spec.YEAR], T.NumericType):
+        # a numeric year column (as some databases store it) is filtered with numeric bounds
+        kept = df.where(F.col(spec.YEAR).between(int(spec.FIRST_YEAR), int(spec.LAST_YEAR)))
+    else:
+        kept = df.where(year_in_range(F.col(spec.YEAR)))
     cols = []
     for name in df.columns:
         c = F.col(name)
