@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.llm import packing, token_files
+from vigilake.llm import languages, ngram_join, packing, token_files, warc
 from vigilake.llm.byte_bpe import ByteBpe
 from vigilake.llm.tables import tokenizer_file
 
@@ -36,3 +36,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     placed = packing.pack(_table(spark, folder, "documents"), tokenizer_file(WORD_VOCABULARY), end_id=1, capacity=4096)
     return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and assembled again from the records."""
+    response = warc.captures(warc.read_records(warc.write_archives(_table(spark, folder, "pages")))).select("response.*", "metadata")
+    key = F.regexp_extract(F.col("metadata.payload").cast("string"), r"key: (-?\d+)", 1)
+    revisit = F.col("type") == "revisit"
+    return response.select(
+        F.nullif(key, F.lit("")).cast("long").alias("page_id"),
+        F.when(revisit, F.regexp_extract("http", r"Content-Length: (\d+)", 1).cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.when(revisit, F.regexp_extract("refers_to", r"urn:capture:(-?\d+):", 1).cast("long")).alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labels of two thirds of them."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = languages.train(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", languages.predict(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.mixture")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by a Jaccard similarity of 0.8 on five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"), words=5, percent=80)
