@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.llm import languages, ngram_join, packing, token_files, warc
+from vigilake.llm import hilbert_search, languages, near_vectors, ngram_join, packing, personal_data, token_files, warc
 from vigilake.llm.byte_bpe import ByteBpe
 from vigilake.llm.tables import tokenizer_file
 
@@ -62,3 +62,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.8 on five-word shingles."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"), words=5, percent=80)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    return hilbert_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with the same label and a cosine of 0.93 or more."""
+    return near_vectors.near_duplicates(_table(spark, folder, "embeddings"), least=0.93)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, and places by fixed pattern and in all."""
+    found = personal_data.find(_table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.listed(F.array_sort(F.concat("base", "discovered"))).alias("spans"))
