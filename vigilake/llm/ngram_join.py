@@ -16,14 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm.components import components
 from vigilake.llm.tables import keep, slices
+from vigilake.sources.broadcast import bounded_broadcast
 
 #: Cells in which documents with an n-gram are counted; their number doesn't grow with the corpus.
 CELLS = 1 << 16
+#: Parts of the hash space whose n-grams are counted for each set, a power of two.
+PARTS = 128
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -111,37 +114,58 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(rarest, "id long, n long, mark binary, prefix array<long>")
 
 
-def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The whole sets of some documents, and how many n-grams each has in every ``PARTS``-th
+    part of the hash space."""
+
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = [s.tobytes() for s in ngram_sets(part["text"], words)]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["id", "grams"])
+                sets = ngram_sets(part["text"], words)
+                parts = [np.bincount((s >> np.uint64(64 - PARTS.bit_length() + 1)).astype("i8"), minlength=PARTS).astype("<u4") for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                    ["id", "grams", "parts"])
+
+    return keep(docs.join(bounded_broadcast(ids), "id", "left_semi").mapInArrow(grams, "id long, grams binary, parts binary"), "ngram-sets")
+
 
-    return docs.mapInArrow(grams, "id long, grams binary")
+def needed(x: Column, y: Column, percent: int) -> Column:
+    """N-grams that sets of two sizes must have in common to be similar."""
+    return F.ceil(percent * (x + y) / (100 + percent))
 
 
-def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether ``100 * common >= percent * together`` for two sorted sets."""
-    need = -(-percent * (len(x) + len(y)) // (100 + percent))  # common n-grams
-    if min(len(x), len(y)) < need:
-        return False
-    i = len(x) // 2  # what stands on either side of one n-gram bounds what can be common
-    j = int(np.searchsorted(y, x[i]))
-    if min(i, j) + min(len(x) - i, len(y) - j) < need:
-        return False
-    return len(np.intersect1d(x, y, assume_unique=True)) >= need
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether two sets that share an n-gram can be similar, by their sizes and by what can
+    follow that n-gram in both. For similar sets this holds at the first one that they share."""
+    need = needed(F.col(f"{x}.n"), F.col(f"{y}.n"), percent)
+    follow = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
+    return (F.least(f"{x}.n", f"{y}.n") >= need) & (follow >= need)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar; each is compared once."""
+def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are similar; each is compared once.
+
+    Counts by part of the hash space bound what two sets can have in common. They are small,
+    so most unlike pairs go before whole sets are brought together.
+    """
+    pairs = keep(pairs, "candidates")
+    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
+
+    @F.arrow_udf("boolean")
+    def may_reach(x: pa.Array, y: pa.Array) -> pa.Array:
+        both = ((np.frombuffer(p.as_py(), "<u4"), np.frombuffer(q.as_py(), "<u4")) for p, q in zip(x, y))
+        return pa.array([(100 + percent) * int(np.minimum(p, q).sum()) >= percent * int(p.sum() + q.sum()) for p, q in both], pa.bool_())
 
     @F.arrow_udf("boolean")
     def reaches(x: pa.Array, y: pa.Array) -> pa.Array:
-        return pa.array([similar(np.frombuffer(p.as_py(), "u8"), np.frombuffer(q.as_py(), "u8"), percent) for p, q in zip(x, y)], pa.bool_())
+        both = ((np.frombuffer(p.as_py(), "u8"), np.frombuffer(q.as_py(), "u8")) for p, q in zip(x, y))
+        return pa.array([(100 + percent) * len(np.intersect1d(p, q, assume_unique=True)) >= percent * (len(p) + len(q)) for p, q in both], pa.bool_())
 
-    x, y = (sets.select(F.col("id").alias(k), F.col("grams").alias(f"of_{k}")) for k in "ab")
-    return keep(pairs.join(x, "a").join(y, "b").where(reaches("of_a", "of_b")).drop("of_a", "of_b"), "similar")
+    for column, test in (("parts", may_reach), ("grams", reaches)):
+        x, y = (sets.select(F.col("id").alias(k), F.col(column).alias(f"of_{k}")) for k in "ab")
+        pairs = keep(pairs.join(x, "a").join(y, "b").where(test("of_a", "of_b")).drop("of_a", "of_b"), "similar")
+    return pairs
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,13 +183,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     first = marked.join(equal.select(F.col("set").alias("id"), "mark", "n"), ["id", "mark", "n"], "left_semi")
     places = first.select(F.col("id").alias("set"), "n", F.posexplode("prefix").alias("place", "gram"))
     ends = places.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    met = keep(places.join(ends.hint("shuffle_hash"), "gram"), "shared-ngrams")
-    sets = keep(_whole_sets(docs.join(met.select(F.col("set").alias("id")).distinct().hint("shuffle_hash"), "id", "left_semi"), words), "ngram-sets")
+    met = keep(places.join(ends.select("gram").hint("shuffle_hash"), "gram"), "shared-ngrams")
 
     # Links to the smallest and the largest set that has the n-gram join most groups of near copies.
-    stars = met.select(F.col("set").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    stars = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    found = components(_verified(stars, sets, percent))
+    own = F.struct("set", "n", "place")
+    ends = met.groupBy("gram").agg(F.min(own).alias("low"), F.max(own).alias("high"))
+    stars = met.join(ends, "gram").select(own.alias("x"), F.explode(F.array("low", "high")).alias("y"))
+    stars = stars.where((F.col("x.set") != F.col("y.set")) & _possible("x", "y", percent))
+    stars = stars.select(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).distinct()
+    found = components(_verified(docs, stars, words, percent))
 
     # What is left: documents that share a prefix n-gram but are in different components. Those
     # of an n-gram's largest component are compared with the others only.
@@ -175,13 +201,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
         F.max_by("component", "count").alias("largest"), F.count("*").alias("components")).where("components > 1").drop("components")
     x = met.join(largest, "gram").where("component != largest").alias("x")
     y = met.alias("y")
-    need = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
-    follow = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))  # with the shared n-gram itself
     pairs = x.join(y, "gram").where(
         (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("largest")) | (F.col("x.set") < F.col("y.set")))
-        & (F.least("x.n", "y.n") >= need) & (follow >= need))
+        & _possible("x", "y", percent))
     pairs = pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.component").alias("from"), F.col("y.component").alias("to")).distinct()
-    joined = components(_verified(pairs, sets, percent), "from", "to").select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    joined = components(_verified(docs, pairs, words, percent), "from", "to").select(F.col("id").alias("component"), F.col("component").alias("joined"))
     whole = met.select("set", "component").distinct().join(joined, "component", "left").select("set", F.coalesce("joined", "component").alias("component"))
 
     members = marked.select("id", "n", "mark").join(equal, ["mark", "n"], "left").join(whole, "set", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
 
@@ -15,6 +16,9 @@ class WordTokens(dict):
     text.
     """
 
+    #: Marks that often end a word; after a letter or digit they are tokens of their own.
+    apart = frozenset(".,")
+
     def __init__(self, tokenizer_json: bytes, most_words: int = 1 << 20):
         """``most_words`` bounds the words kept; the table starts anew when full."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -23,9 +27,16 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json.decode()), most_words
         self.tokenizer.encode_special_tokens = True
+        normalized = self.tokenizer.normalizer.normalize_str("Az") if self.tokenizer.normalizer else ""
+        self.lower = normalized == "az" and [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("az")] == ["az"]
 
     def __missing__(self, word: str) -> bytes:
-        ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if word[-1:] in self.apart and word[:-1].isalnum():  # the library splits there too
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self.lower and word.isascii() and word.isalpha():  # one piece, which only changes case
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             if len(self) >= self.most:
                 self.clear()
