@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from vigilake.llm.tables import keep, slices
 from vigilake.sources.broadcast import bounded_broadcast
 
 #: Cells in which documents with an n-gram are counted; their number doesn't grow with the corpus.
-CELLS = 1 << 16
+CELLS, PER_ROW = 1 << 20, 1 << 12
 #: Parts of the hash space whose n-grams are counted for each set, a power of two.
 PARTS = 128
 _BASE = 0x9E3779B97F4A7C15
@@ -76,23 +77,30 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def _cell(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(48)).astype("i8")
+    return (grams >> np.uint64(44)).astype("i8")
 
 
 def _counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents have an n-gram of each cell, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, "i8")
+        total = np.zeros(CELLS, "<i8")
         for batch in batches:
             for part in slices(batch, "text"):
                 total += np.bincount(_cell(np.concatenate(ngram_sets(part["text"], words))), minlength=CELLS)
-        yield pa.RecordBatch.from_pydict({"cell": np.flatnonzero(total), "n": total[total > 0]})
-
-    rows = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CELLS, "i8")
-    counts[rows["cell"].to_numpy("i8")] = rows["n"].to_numpy("i8")
-    return counts
+        rows = [row.tobytes() for row in total.reshape(-1, PER_ROW)]
+        yield pa.RecordBatch.from_pydict({"row": list(range(len(rows))), "task": [TaskContext.get().partitionId()] * len(rows), "counts": rows})
+
+    def add(group: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(c.as_py(), "<i8") for c in group["counts"]], 0)
+        return pa.table({"row": group["row"][:1], "task": group["task"][:1], "counts": [total.tobytes()]})
+
+    schema = "row long, task long, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema)
+    for tasks in (1 << 8, 1 << 62):  # first the tables of 256 tasks each, then these sums
+        rows = rows.groupBy("row", F.floor(F.col("task") / tasks)).applyInArrow(add, schema)
+    found = dict(rows.select("row", "counts").collect())
+    return np.concatenate([np.frombuffer(found.get(r, bytes(8 * PER_ROW)), "<i8") for r in range(CELLS // PER_ROW)])
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -31,7 +31,7 @@ class WordTokens(dict):
         self.lower = normalized == "az" and [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("az")] == ["az"]
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self.apart and word[:-1].isalnum():  # the library splits there too
+        if word[-1:] in self.apart and word[:-1].lower().isalnum():  # the library splits there too
             ids = self[word[:-1]] + self[word[-1]]
         elif self.lower and word.isascii() and word.isalpha():  # one piece, which only changes case
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes()
