@@ -134,7 +134,7 @@ def test_strict_silver_reports_failures(spark, src):
 
 
 def test_rebalanced_writes_hold_the_same_rows(spark, src):
-    plain, balanced = Lake.fresh(spark), Lake.fresh(spark, rebalance_writes=True)
+    plain, balanced = Lake.fresh(spark, rebalance_writes=False), Lake.fresh(spark)
     a = bronze_jobs.load_monthly(plain, extracts.monthly(spark, src))
     b = bronze_jobs.load_monthly(balanced, extracts.monthly(spark, src))
     assert a == b
@@ -150,3 +150,31 @@ def test_count_tables_with_only_empty_tables(spark):
     lake.replace(spark.range(0), lake.gold_path("vazia"))
     counts = lake.count_tables({"a": lake.silver_path("colera", "anual"), "b": lake.gold_path("vazia")})
     assert counts == {"a": 0, "b": 0}
+
+
+def test_unreadable_measure_fails_the_silver_build_by_name(spark, src, scratch):
+    """One disease gets a measure that is no number (made up for the test)."""
+    for table in ("municipio", "notif_anual_basico"):
+        spark.read.parquet(f"{src}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    rows = spark.read.parquet(f"{src}/notif_anual_completo.parquet")
+    broken = F.when(F.col("doenca") == "dengue", "many").otherwise(F.col("raca_branca").cast("string"))
+    rows.withColumn("raca_branca", broken).write.parquet(f"{scratch}/notif_anual_completo.parquet")
+    for job in (jobs.silver_annual_tolerant, jobs.silver_annual_strict):
+        with pytest.raises(RuntimeError, match="dengue"):
+            job(spark, scratch)
+
+
+def test_second_resume_run_loads_only_empty_tables(spark, src):
+    lake = Lake.fresh(spark)
+    first = bronze_jobs.resume_load(lake, spark, src)
+    second = bronze_jobs.resume_load(lake, spark, src)
+    assert all(row[1] == "carregada" for row in first)
+    assert {row[0]: row[1] for row in second} == {row[0]: "ignorada" if row[2] else "carregada" for row in first}
+
+
+def test_appends_write_one_directory_per_run(spark, src):
+    lake = Lake.fresh(spark)
+    appender = BatchAppender(lake)
+    appender.run(extracts.batches(spark, src), extracts.monthly(spark, src))
+    fs, path = lake._fs(appender.table)
+    assert len([s for s in fs.listStatus(path) if s.isDirectory()]) == 1

@@ -57,7 +57,7 @@ def test_heavy_hitters(spark, src, resident):
 def test_sample_is_reproducible_and_sized(spark, src):
     a = jobs.stratified_row_sample(spark, src)
     b = jobs.stratified_row_sample(spark, src)
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
     sizes = {r.doenca: r["count"] for r in a.groupBy("doenca").count().collect()}
     for r in derived.bronze_monthly(spark, src).sparkSession.read.parquet(f"{src}/notif_mensal.parquet") \
             .groupBy("doenca").count().collect():
@@ -95,3 +95,14 @@ def test_heavy_hitters_bound_with_small_summaries(spark, src, resident):
         if (d, c) in got:
             assert v >= share * total[d] - slack
             assert v - slack <= got[(d, c)] <= v
+
+
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    before, samples = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for size in ("128m", "100k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append(sorted(map(str, jobs.stratified_row_sample(spark, f"{data_dir}/sf0.01").collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] and samples[0] == samples[1]

@@ -1,8 +1,13 @@
 """Streams resume from their checkpoints and end equal to the batch jobs."""
 
+import os
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from vigilake import jobs
+from vigilake.functions.cleaning import bronze_rule
 from vigilake.streaming import jobs as streaming
 from vigilake.sources.lake import Lake
 
@@ -58,9 +63,29 @@ def test_kpi_stream_equals_batch(spark, data_dir):
     assert got == want and len(got) == 11
 
 
-def test_load_windows_only_close_after_watermark(spark, data_dir):
+def test_load_windows_lose_no_row_whatever_the_order_of_files(spark, data_dir, scratch):
+    """Batches in id order, some of them years late: every closed window is complete."""
+    src = f"{data_dir}/sf0.001"
+    spark.read.parquet(f"{src}/lote_carga.parquet").write.parquet(f"{scratch}/lote_carga.parquet")
+    rows = spark.read.parquet(f"{src}/notif_mensal.parquet")
+    rows.repartitionByRange(24, "id_lote").write.parquet(f"{scratch}/notif_mensal.parquet")
+    for i, file in enumerate(sorted(Path(f"{scratch}/notif_mensal.parquet").glob("part-*"))):
+        os.utime(file, (1e9 + i, 1e9 + i))  # a stream takes the oldest file first
+    stream = streaming._stream(spark, scratch, "notif_mensal", max_files=1)
+    closed = streaming.run_append(Lake.fresh(spark), streaming.load_windows(spark, scratch, stream), "janelas").collect()
+    loaded = spark.read.parquet(f"{scratch}/lote_carga.parquet").select("id_lote", "carregado_em")
+    whole = bronze_rule(rows, "mensal").join(loaded, "id_lote").groupBy(F.window("carregado_em", "1 day").alias("w"), "doenca").count()
+    expected = {(r.w.start, r.doenca): r["count"] for r in whole.collect()}
+    assert closed
+    assert all(expected[r.inicio, r.doenca] == r.linhas for r in closed)
+    last = max(r.inicio for r in closed)
+    assert {k for k in expected if k[0] < last} <= {(r.inicio, r.doenca) for r in closed}
+
+
+def test_streams_read_folders_of_part_files(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001"
-    out = jobs.streaming_load_windows_with_watermark(spark, src).collect()
-    assert all((r.fim - r.inicio).days == 1 for r in out)
-    total = jobs.bronze_monthly_load(spark, src).count()
-    assert sum(r.linhas for r in out) <= total
+    for table in ("municipio", "notif_mensal"):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    one, many = (jobs.streaming_bronze_monthly_ingest(spark, d) for d in (src, scratch))
+    assert one.count() > 0
+    assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()

@@ -56,9 +56,8 @@ def bronze_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_resume_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resume on a fresh lake, then resume again: the second run reports the final state."""
+    """Resume on a fresh lake: every fact table is missing, so every one is loaded."""
     lake = Lake.fresh(spark)
-    bronze_jobs.resume_load(lake, spark, source_dir)
     rows = bronze_jobs.resume_load(lake, spark, source_dir)
     return _report(spark, rows, "tabela string, acao string, linhas bigint")
 
@@ -101,8 +100,20 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- silver and gold jobs
+def _raise_failed(results: dict[str, object]) -> None:
+    """Raise if a silver write failed for any disease, naming each with its error."""
+    failed = {d: e for d, e in results.items() if isinstance(e, Exception)}
+    if failed:
+        what = "; ".join(f"{d}: {str(e).splitlines()[0]}" for d, e in failed.items())
+        raise RuntimeError(f"silver build failed for {what}") from next(iter(failed.values()))
+
+
 def _lake_with_silver(spark: SparkSession, source_dir: str, strict: bool = False, grains=spec.GRAINS):
-    """A fresh lake whose silver was built from the extracts (bronze kept lazy)."""
+    """A fresh lake whose silver was built from the extracts (bronze kept lazy).
+
+    A strict build leaves out the diseases whose source lacks breakdown measures and reports
+    them as ``erro``. Any other failure is raised once the other diseases are written.
+    """
     lake = Lake.fresh(spark)
     dim = derived.bronze_dimension(spark, source_dir)
     report = []
@@ -112,13 +123,14 @@ def _lake_with_silver(spark: SparkSession, source_dir: str, strict: bool = False
             carried = [d for d in spec.DISEASES if spec.ANNUAL_SOURCE_OF[d] == name]
             try:
                 silver.conform_annual(df, strict=strict)
-            except ValueError as exc:
+            except silver.MissingMeasures as exc:
                 log.warning("annual silver failed for %s: %s", ", ".join(carried), exc)
                 report += [(spec.bronze_table_name(d, "anual"), "erro", None) for d in carried]
                 continue
             groups.append((carried, df))
         results = layers._write_silver(lake, "anual", groups, dim)
-        report += [(spec.bronze_table_name(d, "anual"), "ok", n) for d, n in results.items() if isinstance(n, int)]
+        _raise_failed(results)
+        report += [(spec.bronze_table_name(d, "anual"), "ok", n) for d, n in results.items()]
     if "mensal" in grains:
         rows = derived.bronze_monthly(spark, source_dir)
         counts = lake.replace_partitions(silver.silver_monthly(rows, dim), "mensal", list(spec.DISEASES))
@@ -148,7 +160,7 @@ def replace_disease_partition(spark: SparkSession, source_dir: str, doenca: str
     frames = derived.bronze_annual_frames(spark, source_dir)
     rows = frames[source].where(F.col(spec.DISEASE_COL) == doenca) if source else None
     if rows is not None:
-        layers.replace_disease(lake, rows, doenca, derived.bronze_dimension(spark, source_dir))
+        _raise_failed(layers.replace_disease(lake, rows, doenca, derived.bronze_dimension(spark, source_dir)))
     return lake.read_silver("anual")
 
 

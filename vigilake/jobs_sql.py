@@ -419,7 +419,7 @@ _GOLD_COUNTS = (
 BRONZE_FULL_LOAD_SQL = LAYERS_SQL + f"SELECT tabela, linhas FROM {_BRONZE_COUNTS}"
 BRONZE_STATUS_REPORT_SQL = LAYERS_SQL + f"SELECT tabela, 'OK' AS status, linhas FROM {_BRONZE_COUNTS}"
 BRONZE_RESUME_LOAD_SQL = LAYERS_SQL + f"""
-SELECT tabela, CASE WHEN linhas > 0 THEN 'ignorada' ELSE 'carregada' END AS acao, linhas
+SELECT tabela, 'carregada' AS acao, linhas
 FROM {_BRONZE_COUNTS} WHERE tabela <> 'municipio'
 """
 SILVER_REFRESH_SQL = LAYERS_SQL + f"SELECT tabela, 'ok' AS status, linhas FROM {_SILVER_COUNTS}"

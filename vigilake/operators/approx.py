@@ -57,9 +57,9 @@ def _delays(batches: DataFrame, monthly_source: DataFrame, key: str) -> DataFram
     j = pts.join(batches.select(spec.BATCH, "carregado_em", "origem"), spec.BATCH)
     month_start = F.make_date(F.col(spec.YEAR).cast("int"), F.col(spec.MONTH).cast("int"), F.lit(1))
     delay = F.datediff(utc_date(F.col("carregado_em")), F.add_months(month_start, 1))
-    # Partitioned by the quantile key once: the per-delay sums and the quantile window both
-    # accept it. The rows here are already one per (batch, year, month).
-    return j.repartition(key).groupBy(F.col(key), delay.alias("_d")).agg(F.sum("_n").alias("_w"))
+    # Summed per delay before any shuffle by the key alone, so a hot disease moves one row per
+    # delay and task, however many batches it has.
+    return j.groupBy(F.col(key), delay.alias("_d")).agg(F.sum("_n").alias("_w"))
 
 
 def reporting_delay_quantiles(batches: DataFrame, monthly_source: DataFrame) -> DataFrame:
@@ -176,5 +176,10 @@ def approx_top_municipalities(bronze_monthly: DataFrame, share: float = 0.01, ca
 
 
 def stratified_row_sample(monthly_source: DataFrame, fraction: float = 0.01, seed: int = 20070101) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; a fixed seed repeats it."""
-    return monthly_source.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row of a file table kept independently with probability ``fraction``.
+
+    The choice depends on the seed and the row's place in its file only, so a rerun gives the
+    same rows however the files are split over tasks.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return monthly_source.where(F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))

@@ -24,7 +24,11 @@ MONTHLY_BRONZE_COLUMNS = (spec.DISEASE_COL, spec.CODE, spec.YEAR, spec.MONTH, sp
 
 
 class BatchAppender:
-    """Appends monthly batches (``id_lote``) to a bronze table, each batch exactly once."""
+    """Appends monthly batches (``id_lote``) to a bronze table, each batch exactly once.
+
+    Every run writes one directory; the ledger records which batches of which run count, so
+    what an interrupted run left behind is never read.
+    """
 
     def __init__(self, lake: Lake, name: str = "mensal_por_lote"):
         self.lake = lake
@@ -32,7 +36,7 @@ class BatchAppender:
         self.ledger = f"{lake.root}/bronze_incremental/_ledger_{name}"
 
     def committed(self) -> DataFrame:
-        schema = T.StructType([T.StructField(spec.BATCH, T.LongType())])
+        schema = T.StructType([T.StructField("run", T.StringType()), T.StructField(spec.BATCH, T.LongType())])
         if not self.lake.exists(self.ledger):
             return self.lake.spark.createDataFrame([], schema)
         return self.lake.spark.read.schema(schema).parquet(self.ledger)
@@ -50,18 +54,12 @@ class BatchAppender:
         todo = self.pending(batches).cache()
         try:
             rows = bronze_rule(monthly_source.join(todo, spec.BATCH, "left_semi"), "mensal")
-            staged = f"{self.lake.root}/_staging/{uuid.uuid4().hex}"
-            rows.write.mode("errorifexists").partitionBy(spec.BATCH).parquet(staged)
-            fs, staged_p = self.lake._fs(staged)
-            for status in fs.listStatus(staged_p):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{spec.BATCH}="):
-                    self.lake._swap_in(f"{staged}/{name}", f"{self.table}/{name}")
-            self.lake._delete_own(staged)
+            run = uuid.uuid4().hex
+            rows.write.mode("errorifexists").parquet(f"{self.table}/run={run}")
             if stop_before_commit:
                 return 0
             n = todo.count()
-            todo.write.mode("append").parquet(self.ledger)
+            todo.select(F.lit(run).alias("run"), spec.BATCH).write.mode("append").parquet(self.ledger)
             return n
         finally:
             todo.unpersist()
@@ -72,8 +70,9 @@ class BatchAppender:
                                for c in MONTHLY_BRONZE_COLUMNS])
         if not self.lake.exists(self.table):
             return self.lake.spark.createDataFrame([], schema)
+        schema = schema.add("run", T.StringType())
         rows = self.lake.spark.read.schema(schema).option("basePath", self.table).parquet(self.table)
-        return rows.join(self.committed(), spec.BATCH, "left_semi").select(*MONTHLY_BRONZE_COLUMNS)
+        return rows.join(self.committed(), ["run", spec.BATCH], "left_semi").select(*MONTHLY_BRONZE_COLUMNS)
 
 
 MERGE_KEY = (spec.DISEASE_COL, spec.CODE, spec.YEAR, spec.MONTH, spec.KIND)

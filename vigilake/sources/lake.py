@@ -32,12 +32,15 @@ COMMIT_MARKER = "_SUCCESS"
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session has none (a local run) is a private folder created and set.
+    Only a local session that has none gets a private folder; on a cluster, where executors
+    could not see it, the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="vigilake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -47,7 +50,7 @@ def scratch_root(spark: SparkSession) -> str:
 class Lake:
     """A lake rooted at ``root``; all paths are Hadoop paths (local, HDFS, object store)."""
 
-    def __init__(self, spark: SparkSession, root: str, rebalance_writes: bool = False):
+    def __init__(self, spark: SparkSession, root: str, rebalance_writes: bool = True):
         """``rebalance_writes`` shuffles fan-out writes by their split key first (AQE splits a
         hot key and merges small ones), bounding the file count per table at the price of one
         shuffle; without it each task writes one file per table it holds rows for."""
@@ -56,7 +59,7 @@ class Lake:
         self.rebalance_writes = rebalance_writes
 
     @classmethod
-    def fresh(cls, spark: SparkSession, prefix: str = "lake", rebalance_writes: bool = False) -> "Lake":
+    def fresh(cls, spark: SparkSession, prefix: str = "lake", rebalance_writes: bool = True) -> "Lake":
         """A new, empty lake under the session's shared scratch folder."""
         return cls(spark, f"{scratch_root(spark)}/{prefix}-{uuid.uuid4().hex}", rebalance_writes)
 

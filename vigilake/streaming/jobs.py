@@ -20,13 +20,13 @@ from vigilake.sources.lake import Lake
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>*.parquet``) as they land in ``source_dir``."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the files of ``table`` as they land: ``<table>*.parquet`` in ``source_dir``, each
+    a file or a folder of part files."""
+    pattern = f"{source_dir}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(pattern)
 
 
 def _run(query) -> None:
@@ -145,11 +145,13 @@ def complete_kpi(spark: SparkSession):
 
 
 def load_windows(spark: SparkSession, source_dir: str, stream: DataFrame, window: str = "1 day",
-                 lateness: str = "3 days") -> DataFrame:
+                 lateness: str = "1100 days") -> DataFrame:
     """Cases per disease in load-time windows, closed once the watermark passes them.
 
-    Monthly rows are stamped with their batch's load time by a stream-static join; a row
-    whose batch is older than the watermark (a late batch) is dropped from the windows.
+    Monthly rows are stamped with their batch's load time by a stream-static join. Batches
+    arrive up to three years out of order, so the default ``lateness`` waits longer than that
+    and no row comes too late; windows within it stay open in the checkpoint for the next run.
+    With a shorter one, rows of batches older than the watermark are left out.
     """
     batches = extracts.batches(spark, source_dir).select(spec.BATCH, "carregado_em")
     rows = bronze_rule(stream, "mensal").join(batches, spec.BATCH)
