@@ -40,6 +40,8 @@ class BytePairs:
             self.tokens[rank] = token
         self._split = regex.compile(pattern).findall
         self._pieces = _Pieces(self, most_pieces)
+        self._windows: dict[bytes, list[bytes]] = {}
+        self._most_windows = most_pieces // 2
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -58,8 +60,13 @@ class BytePairs:
         """Tokens of one piece."""
         if piece in self.ranks or len(piece) < 2:
             return [piece]
+        if piece in self._windows:
+            return self._windows[piece]
         half = len(piece) // 2
-        return self.join(self.tree(piece[:half]), self.tree(piece[half:]))
+        tokens = self.join(self.tree(piece[:half]), self.tree(piece[half:]))
+        if len(piece) <= 8:  # parts of words come again in other words
+            self._windows[piece] = tokens
+        return tokens
 
     def join(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
         """Encoding of the bytes of two neighbouring encodings."""
@@ -76,6 +83,10 @@ class BytePairs:
         data = b"".join(tokens)
         if data in self.ranks:
             return [data]
+        if data in self._windows:  # most seams come again in other words
+            return self._windows[data]
+        if len(self._windows) >= self._most_windows:
+            self._windows.clear()
         parts = [data[i:i + 1] for i in range(len(data))]
         ranks, none = self.ranks, len(self.tokens)
         pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
@@ -87,6 +98,8 @@ class BytePairs:
                 pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
             if i:
                 pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+        if len(data) <= 32:
+            self._windows[data] = parts
         return parts
 
 
