@@ -4,7 +4,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("municipio", "lote_carga", "notif_mensal", "notif_anual_completo", "notif_anual_basico")
+from vigilake import spec
+
+TABLES = ("municipio", "lote_carga", "notif_mensal", "notif_anual_completo", "notif_anual_basico", "populacao",
+          *(f"fonte_{d}_{g}" for d in spec.SINGLE_SOURCE_DISEASES for g in spec.GRAINS))
 
 
 def duck(source_dir):

@@ -67,6 +67,11 @@ CASES = {
     "reporting_delay_quantiles": (jobs.reporting_delay_quantiles, sql.REPORTING_DELAY_QUANTILES_SQL),
     "reporting_delay_by_channel": (jobs.reporting_delay_by_channel, sql.REPORTING_DELAY_BY_CHANNEL_SQL),
     "top_municipalities_by_region": (jobs.top_municipalities_by_region, sql.TOP_MUNICIPALITIES_BY_REGION_SQL),
+    "bronze_source_tables_load": (jobs.bronze_source_tables_load, sql.BRONZE_SOURCE_TABLES_LOAD_SQL),
+    "silver_monthly_strict": (jobs.silver_monthly_strict, sql.SILVER_MONTHLY_STRICT_SQL),
+    "incidence_by_uf_year": (jobs.incidence_by_uf_year, sql.INCIDENCE_BY_UF_YEAR_SQL),
+    "outbreak_episodes": (jobs.outbreak_episodes, sql.OUTBREAK_EPISODES_SQL),
+    "kpi_inflation_audit": (jobs.kpi_inflation_audit, sql.KPI_INFLATION_AUDIT_SQL),
 }
 
 

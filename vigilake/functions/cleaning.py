@@ -48,14 +48,16 @@ def key_text(col: Column, dtype: T.DataType) -> Column:
     return F.coalesce(col.cast("string"), F.lit("0"))
 
 
-def bronze_rule(df: DataFrame, grain: str, tag: Sequence[str] = (spec.DISEASE_COL,)) -> DataFrame:
+def bronze_rule(df: DataFrame, grain: str, tag: Sequence[str] = (spec.DISEASE_COL,),
+                required: Sequence[str] | None = None) -> DataFrame:
     """Apply the bronze rule to a raw fact frame of ``grain`` ('anual' or 'mensal').
 
     Keeps every source column in source order: keys as cleaned text, the disease tag as is,
-    everything else as bigint. A missing key column fails here, before anything is written.
+    everything else as bigint. A missing column of ``required`` (by default all keys and the
+    cases) fails here, before anything is written.
     """
     keys = spec.KEYS[grain]
-    missing = [k for k in keys + (spec.CASES[grain],) if k not in df.columns]
+    missing = [k for k in required or keys + (spec.CASES[grain],) if k not in df.columns]
     if missing:
         raise ValueError(f"source lacks required column(s) {missing}")
     types = {f.name: f.dataType for f in df.schema.fields}

@@ -34,13 +34,3 @@ def with_geography(df: DataFrame, code: str = spec.CODE) -> DataFrame:
     """Append ``uf`` and ``regiao`` derived from ``code``."""
     uf = uf_of(F.col(code))
     return df.withColumn("uf", uf).withColumn("regiao", region_of_uf(F.col("uf")))
-
-
-def geography_frame(spark) -> DataFrame:
-    """The 27-state table as a DataFrame (codigo_uf, uf, regiao)."""
-    return spark.createDataFrame(list(spec.STATES), "codigo_uf string, uf string, regiao string")
-
-
-GEOGRAPHY_SQL = "SELECT * FROM (VALUES " + ", ".join(
-    f"('{c}', '{u}', '{r}')" for c, u, r in spec.STATES
-) + ") AS g(codigo_uf, uf, regiao)"

@@ -9,6 +9,7 @@ folder (``spark.checkpoint.dir``) and return what they read back from it.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from vigilake import spec
 from vigilake.functions.cleaning import bronze_rule
 from vigilake.operators import approx, breakdowns, explore, gold, quality, regional, series, silver
 from vigilake.plans import bronze as bronze_jobs
-from vigilake.plans import derived, layers
+from vigilake.plans import derived, layers, single_sources
 from vigilake.plans.incremental import BatchAppender, merge_batches, quarantine, read_merged
 from vigilake.sources import extracts
 from vigilake.sources.lake import Lake
@@ -62,6 +63,15 @@ def bronze_resume_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, rows, "tabela string, acao string, linhas bigint")
 
 
+def bronze_source_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every source table that holds one disease and grain into its own bronze table."""
+    lake = Lake.fresh(spark)
+    tables = [(d, g) for g in spec.GRAINS for d in spec.SINGLE_SOURCE_DISEASES]
+    for disease, grain in tables:
+        single_sources.load_source_table(lake, extracts.single_source(spark, source_dir, disease, grain), disease, grain)
+    return reduce(DataFrame.unionByName, [single_sources.read_source_table(lake, *t) for t in tables])
+
+
 def bronze_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     bronze_jobs.full_load(lake, spark, source_dir)
@@ -153,6 +163,14 @@ def silver_monthly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read_silver("mensal")
 
 
+def silver_monthly_strict(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly silver of the diseases whose own source table has every key column."""
+    lake = Lake.fresh(spark)
+    sources = {d: extracts.single_source(spark, source_dir, d, "mensal") for d in spec.SINGLE_SOURCE_DISEASES}
+    single_sources.silver_monthly_strict(lake, sources, derived.bronze_dimension(spark, source_dir))
+    return lake.read_silver("mensal")
+
+
 def replace_disease_partition(spark: SparkSession, source_dir: str, doenca: str = "dengue") -> DataFrame:
     """Build annual silver for all diseases, then rebuild and swap in one disease's rows."""
     lake, _ = _lake_with_silver(spark, source_dir, grains=("anual",))
@@ -305,6 +323,11 @@ def cases_by_uf_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional.cases_by_uf_year(derived.gold_municipality_year(spark, source_dir))
 
 
+def incidence_by_uf_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regional.incidence_by_uf_year(cases_by_uf_year(spark, source_dir),
+                                         extracts.read_table(spark, source_dir, spec.POPULATION_SOURCE))
+
+
 def cases_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional.cases_by_region_year(derived.gold_municipality_year(spark, source_dir))
 
@@ -378,6 +401,10 @@ def endemic_channel_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.endemic_channel_alerts(derived.gold_monthly(spark, source_dir))
 
 
+def outbreak_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.outbreak_episodes(endemic_channel_alerts(spark, source_dir))
+
+
 # ---------------------------------------------------------------- audits
 def _raw_sources(spark, source_dir):
     return {spec.MONTHLY_SOURCE: extracts.monthly(spark, source_dir), **extracts.annual_sources(spark, source_dir)}
@@ -394,7 +421,6 @@ def source_schema_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_municipality_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     annual = derived.bronze_annual_frames(spark, source_dir)
     cols = [spec.DISEASE_COL, spec.CODE, "casos_ano"]
-    from functools import reduce
     by_grain = {"anual": reduce(DataFrame.unionByName, [df.select(*cols) for df in annual.values()]),
                 "mensal": derived.bronze_monthly(spark, source_dir)}
     return quality.unmatched_municipality_codes(by_grain, derived.bronze_dimension(spark, source_dir))
@@ -417,6 +443,10 @@ def late_rows_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_rows_by_batch(extracts.batches(spark, source_dir), extracts.monthly(spark, source_dir))
 
 
+def kpi_inflation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.kpi_inflation_audit(derived.gold_kpi(spark, source_dir), list(extracts.annual_sources(spark, source_dir).values()))
+
+
 # ---------------------------------------------------------------- approximate
 def approx_distinct_municipalities_by_disease_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_distinct_municipalities(derived.bronze_monthly(spark, source_dir))

@@ -486,3 +486,59 @@ WHERE m.coluna NOT IN (SELECT lower(column_name) FROM information_schema.columns
 
 
 SOURCE_SCHEMA_AUDIT_SQL = " UNION ALL ".join(_schema_audit_sql(t) for t in spec.ANNUAL_SOURCES)
+
+
+def _single_source_sql(disease: str, grain: str) -> str:
+    text = {k: f"coalesce(CAST({k} AS VARCHAR), '0')" for k in spec.KEYS["mensal"]}
+    text[spec.CODE] = _strip_sql(text[spec.CODE])
+    if grain == "anual" or disease == "toxo_congenita":
+        text[spec.MONTH] = "CAST(NULL AS VARCHAR)"
+    if (disease, grain) == ("colera", "mensal"):
+        text[spec.KIND] = "CAST(NULL AS VARCHAR)"
+    first, last = (spec.FIRST_YEAR, spec.LAST_YEAR) if disease == "malaria" else (f"'{spec.FIRST_YEAR}'", f"'{spec.LAST_YEAR}'")
+    return (f"SELECT '{disease}' AS doenca, '{grain}' AS grao, {', '.join(f'{x} AS {k}' for k, x in text.items())}, "
+            f"{_measure_sql(spec.CASES[grain])} AS casos FROM fonte_{disease}_{grain} WHERE ano BETWEEN {first} AND {last}")
+
+
+BRONZE_SOURCE_TABLES_LOAD_SQL = " UNION ALL ".join(
+    _single_source_sql(d, g) for d in spec.SINGLE_SOURCE_DISEASES for g in spec.GRAINS)
+
+SILVER_MONTHLY_STRICT_SQL = LAYERS_SQL + f"""
+SELECT substring(b.codigo_municipio, 1, 10) AS codigo_municipio, d.nome_municipio, substring(b.ano, 1, 4) AS ano,
+       substring(b.mes, 1, 2) AS mes, b.tipo_municipio, b.casos AS casos_mes, b.doenca
+FROM ({_single_source_sql('dengue', 'mensal')} UNION ALL {_single_source_sql('malaria', 'mensal')}) b
+LEFT JOIN dim d ON b.codigo_municipio = d.codigo_municipio
+"""
+
+INCIDENCE_BY_UF_YEAR_SQL = LAYERS_SQL + f"""
+, casos_uf AS ({CASES_BY_UF_YEAR_SQL}),
+maior AS (SELECT {_strip_sql('codigo_municipio')} AS codigo, ano, max(populacao) AS populacao
+          FROM populacao WHERE populacao IS NOT NULL GROUP BY 1, 2),
+estados AS (SELECT g.uf, m.ano, CAST(sum(m.populacao) AS BIGINT) AS populacao
+            FROM maior m JOIN geo g ON substring(m.codigo, 1, 2) = g.codigo_uf GROUP BY 1, 2)
+SELECT c.doenca, c.uf, c.ano, c.casos, e.populacao,
+       CASE WHEN e.populacao > 0 THEN c.casos * 100000 / e.populacao END AS incidencia
+FROM casos_uf c LEFT JOIN estados e ON e.uf = c.uf AND e.ano = c.ano WHERE c.uf IS NOT NULL
+"""
+
+OUTBREAK_EPISODES_SQL = f"""
+WITH alertas AS ({ENDEMIC_CHANNEL_ALERTS_SQL}),
+meses AS (SELECT *, CAST(ano AS INTEGER) * 12 + CAST(mes AS INTEGER) AS i, ano || '-' || mes AS quando FROM alertas),
+inicios AS (SELECT m.* FROM meses m WHERE NOT EXISTS (
+              SELECT 1 FROM meses a WHERE a.doenca = m.doenca AND a.uf = m.uf AND a.i = m.i - 1)),
+membros AS (SELECT m.*, (SELECT max(s.i) FROM inicios s WHERE s.doenca = m.doenca AND s.uf = m.uf AND s.i <= m.i) AS surto FROM meses m)
+SELECT doenca, uf, min(quando) AS inicio, max(quando) AS fim, CAST(count(*) AS INTEGER) AS meses,
+       CAST(sum(casos) AS BIGINT) AS casos, sum(casos - media) AS excesso,
+       first(quando ORDER BY casos DESC, quando) AS pico, max(casos) AS casos_pico
+FROM membros GROUP BY doenca, uf, surto
+"""
+
+KPI_INFLATION_AUDIT_SQL = LAYERS_SQL + f"""
+, linhas AS (SELECT doenca, sum(casos_ano) AS n FROM b_anual WHERE tipo_municipio = 'residencia' GROUP BY 1),
+unicas AS (SELECT doenca, sum({_measure_sql('casos_ano')}) AS n
+           FROM (SELECT DISTINCT * FROM notif_anual_completo UNION ALL BY NAME SELECT DISTINCT * FROM notif_anual_basico)
+           WHERE tipo_municipio = 'residencia' AND ano BETWEEN '{spec.FIRST_YEAR}' AND '{spec.LAST_YEAR}' GROUP BY 1)
+SELECT k.doenca, k.total_casos AS kpi, CAST(k.total_casos - l.n AS BIGINT) AS por_dimensao,
+       CAST(l.n - u.n AS BIGINT) AS por_repeticao, CAST(u.n AS BIGINT) AS corrigido
+FROM gold_kpi k LEFT JOIN linhas l ON l.doenca = k.doenca LEFT JOIN unicas u ON u.doenca = k.doenca
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake import spec
+from vigilake.functions.cleaning import bronze_rule, year_in_range
 from vigilake.functions.text import is_calendar_month, is_digits, is_four_digit_year, strip_space, utc_date
 from vigilake.operators.silver import absent_measures
 from vigilake.sources.broadcast import bounded_broadcast
@@ -138,3 +139,21 @@ def monthly_violation(df: DataFrame) -> Column:
 
 def with_violation(monthly_source: DataFrame) -> DataFrame:
     return monthly_source.withColumn("motivo", monthly_violation(monthly_source))
+
+
+def kpi_inflation_audit(kpi: DataFrame, annual_sources: list[DataFrame]) -> DataFrame:
+    """Splits each disease's headline total into what repeated municipality codes add, what
+    exact repeats of source rows add, and the rest.
+
+    Equal source rows are counted before cleaning, so one aggregation gives both sums.
+    """
+    parts = []
+    for raw in annual_sources:
+        counted = (raw.where((F.col(spec.KIND) == spec.RESIDENCE) & year_in_range(F.col(spec.YEAR)))
+                   .groupBy(*raw.columns).agg(F.count("*").alias("_times")))
+        parts.append(bronze_rule(counted, "anual").select(spec.DISEASE_COL, "casos_ano", "_times"))
+    sums = reduce(DataFrame.unionByName, parts).groupBy(spec.DISEASE_COL).agg(
+        F.sum(F.col("casos_ano") * F.col("_times")).alias("_rows"), F.sum("casos_ano").alias("corrigido"))
+    return kpi.withColumnRenamed("total_casos", "kpi").join(sums, spec.DISEASE_COL, "left").select(
+        spec.DISEASE_COL, "kpi", (F.col("kpi") - F.col("_rows")).alias("por_dimensao"),
+        (F.col("_rows") - F.col("corrigido")).alias("por_repeticao"), "corrigido")

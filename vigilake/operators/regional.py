@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilake import spec
 from vigilake.functions.geo import region_of_uf, uf_of, with_geography
+from vigilake.functions.text import strip_space
 
 
 def cases_by_uf_year(gold_municipality_year: DataFrame) -> DataFrame:
@@ -14,6 +15,20 @@ def cases_by_uf_year(gold_municipality_year: DataFrame) -> DataFrame:
             .groupBy(spec.DISEASE_COL, "uf", spec.YEAR).agg(F.sum("casos_ano").cast("long").alias("casos")))
 
 
+def incidence_by_uf_year(cases_by_uf: DataFrame, population: DataFrame) -> DataFrame:
+    """Cases per 100,000 inhabitants, from cases per disease, state and year.
+
+    A state's population is that of all its municipalities, whether or not they report. Of
+    several values for a municipality and year the highest counts.
+    """
+    highest = (population.where(F.col("populacao").isNotNull())
+               .groupBy(strip_space(F.col(spec.CODE)).alias(spec.CODE), spec.YEAR).agg(F.max("populacao").alias("populacao")))
+    states = highest.groupBy(uf_of(F.col(spec.CODE)).alias("uf"), spec.YEAR).agg(F.sum("populacao").alias("populacao"))
+    rate = F.when(F.col("populacao") > 0, F.col("casos") * 100000 / F.col("populacao"))
+    return (cases_by_uf.where(F.col("uf").isNotNull()).join(states, ["uf", spec.YEAR], "left")
+            .select(spec.DISEASE_COL, "uf", spec.YEAR, "casos", "populacao", rate.alias("incidencia")))
+
+
 def cases_by_region_year(gold_municipality_year: DataFrame) -> DataFrame:
     return (gold_municipality_year.withColumn("regiao", region_of_uf(uf_of(F.col(spec.CODE))))
             .groupBy(spec.DISEASE_COL, "regiao", spec.YEAR).agg(F.sum("casos_ano").cast("long").alias("casos")))

@@ -142,3 +142,18 @@ def endemic_channel_alerts(gold_monthly: DataFrame, first_year: int = 2012, last
     return out.select(spec.DISEASE_COL, "uf", F.col("_y").cast("string").alias(spec.YEAR),
                       F.lpad(F.col("_m").cast("string"), 2, "0").alias(spec.MONTH),
                       F.col("c").alias("casos"), "media", "limite")
+
+
+def outbreak_episodes(alerts: DataFrame) -> DataFrame:
+    """Runs of consecutive alert months per disease and state, with their size and peak.
+
+    Within a run the month index and the row number rise together, so their difference names it.
+    """
+    keys = [spec.DISEASE_COL, "uf"]
+    index = F.col(spec.YEAR).cast("int") * 12 + F.col(spec.MONTH).cast("int")
+    runs = (alerts.withColumn("_idx", index).withColumn("_month", F.concat_ws("-", spec.YEAR, spec.MONTH))
+            .withColumn("_run", F.col("_idx") - F.row_number().over(Window.partitionBy(*keys).orderBy("_idx"))))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min("_month").alias("inicio"), F.max("_month").alias("fim"), F.count("*").cast("int").alias("meses"),
+        F.sum("casos").alias("casos"), F.sum(F.col("casos") - F.col("media")).alias("excesso"),
+        F.min_by("_month", F.struct(-F.col("casos"), F.col("_month"))).alias("pico"), F.max("casos").alias("casos_pico")).drop("_run")

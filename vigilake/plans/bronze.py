@@ -95,9 +95,6 @@ def status_report(lake: Lake) -> list[tuple[str, str, int | None]]:
     return [(t, "OK", counts[t]) if t in present else (t, "FALTA", None) for t in BRONZE_TABLES]
 
 
-REPORT_SCHEMA = T.StructType([T.StructField("tabela", T.StringType()), T.StructField("linhas", T.LongType())])
-
-
 def read_bronze_facts(lake: Lake, grain: str, columns) -> DataFrame:
     """The 11 bronze tables of a grain read back as one frame with ``columns``."""
     schema = T.StructType([T.StructField(c, T.LongType() if c in (spec.CASES[grain], spec.BATCH)

@@ -7,8 +7,6 @@ downstream only sees DataFrames.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +34,9 @@ def annual_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     return {name: read_table(spark, source_dir, name) for name in spec.ANNUAL_SOURCES}
 
 
-def annual_cases(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
-    """Both annual sources unioned on the columns they share (or ``columns``)."""
-    frames = list(annual_sources(spark, source_dir).values())
-    if columns is None:
-        shared = set(frames[0].columns)
-        for f in frames[1:]:
-            shared &= set(f.columns)
-        columns = [c for c in frames[0].columns if c in shared]
-    return reduce(DataFrame.unionByName, [f.select(*columns) for f in frames])
+def single_source(spark: SparkSession, source_dir: str, disease: str, grain: str) -> DataFrame:
+    """The source table that holds only one disease and grain."""
+    return read_table(spark, source_dir, f"fonte_{disease}_{grain}")
 
 
 def diseases_frame(spark: SparkSession) -> DataFrame:

@@ -246,9 +246,6 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.names)
 
-    def count(self, path: str) -> int:
-        return self.read(path).count()
-
 
 def _schema(columns, text) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType() if c in text else T.LongType()) for c in columns])

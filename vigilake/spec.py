@@ -49,6 +49,10 @@ ANNUAL_SOURCE_OF = {
     "toxo_gestacional": ANNUAL_BASIC_SOURCE,
 }
 
+# Diseases that the source database also keeps in tables of their own, one per grain.
+SINGLE_SOURCE_DISEASES = ("colera", "dengue", "malaria", "toxo_congenita")
+POPULATION_SOURCE = "populacao"
+
 DISEASE_COL = "doenca"
 CODE = "codigo_municipio"
 NAME = "nome_municipio"
