@@ -6,7 +6,7 @@ import duckdb
 
 from vigilake import spec
 
-TABLES = ("municipio", "lote_carga", "notif_mensal", "notif_anual_completo", "notif_anual_basico", "populacao",
+TABLES = ("municipio", "lote_carga", "notif_mensal", "notif_anual_completo", "notif_anual_basico", "populacao", "lote_declarado",
           *(f"fonte_{d}_{g}" for d in spec.SINGLE_SOURCE_DISEASES for g in spec.GRAINS))
 
 

@@ -71,6 +71,9 @@ CASES = {
     "silver_monthly_strict": (jobs.silver_monthly_strict, sql.SILVER_MONTHLY_STRICT_SQL),
     "incidence_by_uf_year": (jobs.incidence_by_uf_year, sql.INCIDENCE_BY_UF_YEAR_SQL),
     "outbreak_episodes": (jobs.outbreak_episodes, sql.OUTBREAK_EPISODES_SQL),
+    "verified_batch_load": (jobs.verified_batch_load, sql.VERIFIED_BATCH_LOAD_SQL),
+    "published_totals_revisions": (jobs.published_totals_revisions, sql.PUBLISHED_TOTALS_REVISIONS_SQL),
+    "nowcast_recent_months": (jobs.nowcast_recent_months, sql.NOWCAST_RECENT_MONTHS_SQL),
     "kpi_inflation_audit": (jobs.kpi_inflation_audit, sql.KPI_INFLATION_AUDIT_SQL),
 }
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vigilake import jobs, spec
 from vigilake.functions.cleaning import bronze_rule
 from vigilake.plans import bronze as bronze_jobs
-from vigilake.plans import layers
+from vigilake.plans import layers, verified_batches
 from vigilake.plans.incremental import BatchAppender, merge_batches, read_merged
 from vigilake.sources import extracts
 from vigilake.sources.lake import Lake
@@ -178,3 +178,46 @@ def test_appends_write_one_directory_per_run(spark, src):
     appender.run(extracts.batches(spark, src), extracts.monthly(spark, src))
     fs, path = lake._fs(appender.table)
     assert len([s for s in fs.listStatus(path) if s.isDirectory()]) == 1
+
+
+def test_pruning_bounds_storage_and_keeps_versions_of_other_runs(spark):
+    lake = Lake.fresh(spark)
+    path = lake.gold_path("t")
+    lake.replace(spark.range(1), path)
+    later = Lake(spark, lake.root)
+    for n in (2, 3, 4):
+        later.replace(spark.range(n), path)
+    assert later.prune() == 2
+    assert later.prune() == 0
+    assert lake.read(path).count() == 4
+    retired = spark.read.option("recursiveFileLookup", "true").parquet(f"{lake.root}/_retired")
+    assert retired.count() == 1
+
+
+def test_short_batch_is_held_until_it_is_whole(spark):
+    # made up for the test: batch 1 declares two rows, and the second arrives late
+    rows = [("dengue", "350001", "2020", "01", "residencia", 1.0, 1), ("dengue", "350001", "2020", "02", "residencia", 2.0, 1)]
+    schema = "doenca string, codigo_municipio string, ano string, mes string, tipo_municipio string, casos_mes double, id_lote long"
+    batches = spark.sql("select 1L id_lote, 'dengue' doenca, 'mensal' grao, timestamp'2020-03-01' carregado_em")
+    declared = spark.sql("select 1L id_lote, 2L linhas_declaradas")
+    annual = {spec.ANNUAL_FULL_SOURCE: spark.createDataFrame([], schema.replace("mes string, ", "").replace("casos_mes", "casos_ano"))}
+    annual[spec.ANNUAL_BASIC_SOURCE] = annual[spec.ANNUAL_FULL_SOURCE]
+    lake = Lake.fresh(spark)
+    for sent, state, loaded, held in ((1, "curto", 0, 1), (2, "completo", 2, 0), (2, "completo", 2, 0)):
+        report = verified_batches.load_whole_batches(lake, batches, declared, spark.createDataFrame(rows[:sent], schema), annual)
+        assert [(r.situacao, r.carregadas) for r in report.collect()] == [(state, loaded)]
+        assert lake.read(f"{lake.root}/held/{spec.MONTHLY_SOURCE}").count() == held
+
+
+def test_silver_and_gold_refresh_leave_bronze_files_unchanged(spark, src):
+    lake = Lake.fresh(spark)
+    bronze_jobs.full_load(lake, spark, src)
+
+    def files():
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{lake.root}/bronze")
+        return {(r.path, r.modificationTime, r.length) for r in found.drop("content").collect()}
+
+    before = files()
+    for stage in ("silver", "gold"):
+        assert all(status == "ok" for _, _, status, _ in layers.refresh_layers(lake, spark, src, stage))
+    assert files() == before

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from vigilake import spec
 from vigilake.functions.cleaning import bronze_rule
-from vigilake.operators import approx, breakdowns, explore, gold, quality, regional, series, silver
+from vigilake.operators import approx, breakdowns, explore, gold, quality, regional, series, silver, timeliness
 from vigilake.plans import bronze as bronze_jobs
-from vigilake.plans import derived, layers, single_sources
+from vigilake.plans import derived, layers, single_sources, verified_batches
 from vigilake.plans.incremental import BatchAppender, merge_batches, quarantine, read_merged
 from vigilake.sources import extracts
 from vigilake.sources.lake import Lake
@@ -101,6 +101,13 @@ def latest_batch_columns():
     return (spec.DISEASE_COL, spec.CODE, spec.YEAR, spec.MONTH, spec.KIND, "casos_mes", spec.BATCH)
 
 
+def verified_batch_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load only batches with as many rows as declared, and report on every batch."""
+    return verified_batches.load_whole_batches(
+        Lake.fresh(spark), extracts.batches(spark, source_dir), extracts.read_table(spark, source_dir, spec.DECLARED_SOURCE),
+        extracts.monthly(spark, source_dir), extracts.annual_sources(spark, source_dir))
+
+
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     qpath, vpath = f"{lake.root}/quarantine/notif_mensal", f"{lake.root}/validated/notif_mensal"
@@ -447,6 +454,16 @@ def kpi_inflation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.kpi_inflation_audit(derived.gold_kpi(spark, source_dir), list(extracts.annual_sources(spark, source_dir).values()))
 
 
+# ---------------------------------------------------------------- late batches
+def nowcast_recent_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeliness.nowcast_recent_months(derived.bronze_monthly(spark, source_dir), extracts.batches(spark, source_dir))
+
+
+def published_totals_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeliness.published_totals_revisions(list(derived.bronze_annual_frames(spark, source_dir).values()),
+                                                 extracts.batches(spark, source_dir))
+
+
 # ---------------------------------------------------------------- approximate
 def approx_distinct_municipalities_by_disease_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_distinct_municipalities(derived.bronze_monthly(spark, source_dir))

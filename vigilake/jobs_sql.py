@@ -542,3 +542,41 @@ SELECT k.doenca, k.total_casos AS kpi, CAST(k.total_casos - l.n AS BIGINT) AS po
        CAST(l.n - u.n AS BIGINT) AS por_repeticao, CAST(u.n AS BIGINT) AS corrigido
 FROM gold_kpi k LEFT JOIN linhas l ON l.doenca = k.doenca LEFT JOIN unicas u ON u.doenca = k.doenca
 """
+
+VERIFIED_BATCH_LOAD_SQL = LAYERS_SQL + f"""
+, entregas AS ({BATCH_ROW_COUNTS_SQL}),
+lotes AS (SELECT e.id_lote, e.doenca, e.grao, d.linhas_declaradas AS declaradas, e.linhas AS entregues,
+                 CASE WHEN d.linhas_declaradas IS NULL THEN 'sem_declaracao' WHEN e.linhas < d.linhas_declaradas THEN 'curto'
+                      WHEN e.linhas > d.linhas_declaradas THEN 'excedente' ELSE 'completo' END AS situacao
+          FROM entregas e LEFT JOIN lote_declarado d ON d.id_lote = e.id_lote),
+no_bronze AS (SELECT id_lote, 'anual' AS grao, count(*) AS n FROM b_anual GROUP BY 1
+              UNION ALL SELECT id_lote, 'mensal', count(*) FROM b_mensal GROUP BY 1)
+SELECT l.*, CASE WHEN situacao = 'curto' THEN 0 ELSE coalesce(n, 0) END AS carregadas
+FROM lotes l LEFT JOIN no_bronze b ON b.id_lote = l.id_lote AND b.grao = l.grao
+"""
+
+PUBLISHED_TOTALS_REVISIONS_SQL = LAYERS_SQL + """
+, linhas AS (SELECT b.*, l.carregado_em >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AS depois
+             FROM b_anual b JOIN lote_carga l ON l.id_lote = b.id_lote WHERE b.tipo_municipio = 'residencia'),
+totais AS (SELECT doenca, codigo_municipio, ano, CAST(sum(casos_ano) FILTER (WHERE NOT depois) AS BIGINT) AS publicado,
+                  CAST(sum(casos_ano) AS BIGINT) AS atual, count(DISTINCT id_lote) FILTER (WHERE depois) AS lotes
+           FROM linhas GROUP BY 1, 2, 3)
+SELECT doenca, codigo_municipio, ano, publicado, atual, atual - coalesce(publicado, 0) AS diferenca, lotes
+FROM totais WHERE atual <> coalesce(publicado, 0)
+"""
+
+NOWCAST_RECENT_MONTHS_SQL = LAYERS_SQL + f"""
+, linhas AS (SELECT b.doenca, b.ano, b.mes, b.casos_mes AS casos, CAST(b.ano AS INTEGER) * 12 + CAST(b.mes AS INTEGER) AS m,
+                    year(l.carregado_em AT TIME ZONE 'UTC') * 12 + month(l.carregado_em AT TIME ZONE 'UTC') AS carga
+             FROM (SELECT * FROM b_mensal WHERE tipo_municipio = 'residencia' AND {_VALID_MONTH}) b
+             JOIN lote_carga l ON l.id_lote = b.id_lote),
+idades AS (SELECT *, (SELECT max(carga) FROM linhas) - m AS idade, greatest(carga - m, 0) AS atraso FROM linhas),
+recentes AS (SELECT doenca, ano, mes, idade, CAST(sum(casos) AS BIGINT) AS observado
+             FROM idades WHERE idade BETWEEN 0 AND 35 GROUP BY 1, 2, 3, 4),
+partes AS (SELECT *, (SELECT sum(casos) FROM idades i WHERE i.doenca = r.doenca AND i.idade >= 36 AND i.atraso <= 35) AS final,
+                  (SELECT sum(casos) FROM idades i WHERE i.doenca = r.doenca AND i.idade >= 36 AND i.atraso <= r.idade) AS ate
+           FROM recentes r),
+quotas AS (SELECT *, CASE WHEN final > 0 THEN coalesce(ate, 0) / final END AS completude FROM partes)
+SELECT doenca, ano, mes, CAST(idade AS INTEGER) AS idade, observado, completude,
+       CASE WHEN completude > 0 THEN observado / completude END AS estimado FROM quotas
+"""

@@ -20,6 +20,13 @@ def residents(df: DataFrame) -> DataFrame:
     return df.where(F.col(spec.KIND) == F.lit(spec.RESIDENCE))
 
 
+def annual_totals(silver_annual: DataFrame) -> DataFrame:
+    """Resident cases by whole code, name, year and disease. The annual gold tables come out
+    the same from these rows as from silver; their number is bounded by municipalities and years."""
+    keys = [spec.CODE, spec.NAME, spec.YEAR, spec.KIND, spec.DISEASE_COL]
+    return residents(silver_annual).groupBy(*keys).agg(F.sum("casos_ano").alias("casos_ano"))
+
+
 def kpi_total_by_disease(spark: SparkSession, silver_annual: DataFrame) -> DataFrame:
     """One row per monitored disease; NULL total when the disease has no resident row.
 

@@ -105,11 +105,11 @@ def merge_batches(lake: Lake, target: str, bronze_rows: DataFrame) -> dict[str,
     A later batch's rows replace earlier batches' rows for the same key; re-merging a batch
     already merged changes nothing. The table is split into one directory per disease and
     a merge rewrites only the diseases the incoming batches carry (staged, then swapped in);
-    the others are not read or written. The incoming rows are reduced per (key, batch) and
-    staged in one pass, whose observed per-disease counts name the diseases to rewrite.
+    the others are not read or written. The incoming rows are reduced to the latest batch per
+    key and staged in one pass, whose observed per-disease counts name the diseases to rewrite.
     Returns rows written per rewritten disease.
     """
-    incoming = bronze_rows.groupBy(*MERGE_KEY, spec.BATCH).agg(F.sum("casos_mes").cast("long").alias("casos_mes"))
+    incoming = latest_batch_per_key(bronze_rows)
     staged = lake._scratch("staging")
     obs = Observation()
     metrics = [F.count(F.when(F.col(spec.DISEASE_COL) == F.lit(d), 1)).alias(f"n{i}") for i, d in enumerate(spec.DISEASES)]

@@ -109,7 +109,8 @@ def refresh_gold(lake: Lake, failed_grains=()) -> list[tuple[str, str, int | Non
         "casos_por_municipio": lambda a, m: gold.cases_by_municipality(a),
     }
     ready = {g: _silver_complete(lake, g) and g not in failed_grains for g in spec.GRAINS}
-    annual, monthly = lake.read_silver("anual"), lake.read_silver("mensal")
+    # Three of the tables sum annual silver further: it is scanned and reduced once for them.
+    annual, monthly = gold.annual_totals(lake.read_silver("anual")).persist(), lake.read_silver("mensal")
     report = []
     for table, build in builders.items():
         if not ready[GOLD_GRAIN[table]]:
@@ -120,6 +121,7 @@ def refresh_gold(lake: Lake, failed_grains=()) -> list[tuple[str, str, int | Non
         except Exception as exc:
             log.warning("gold %s failed: %s", table, exc)
             report.append((table, "erro", None))
+    annual.unpersist()
     return report
 
 

@@ -11,8 +11,9 @@ Layout under a root directory::
 A table counts as present only when its directory holds a ``_SUCCESS`` commit marker.
 Every replacement is staged: the new data is written to a private staging directory and
 swapped in only after the write has committed, so a failed job leaves the previous table
-intact. Replaced versions move to ``_retired/`` under the root and are not deleted. The swap is two renames; on HDFS they are atomic per directory, on object stores
-they are copies, so concurrent readers there can briefly see no table.
+intact. Replaced versions move to ``_retired/`` under the root; ``Lake.prune`` deletes those
+that the same ``Lake`` wrote. The swap is two renames; on HDFS they are atomic per directory,
+on object stores they are copies, so concurrent readers there can briefly see no table.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.rebalance_writes = rebalance_writes
+        self._written: set[str] = set()  # tables whose present version this object wrote
+        self._replaced: list[str] = []  # retired versions that it wrote before
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "lake", rebalance_writes: bool = True) -> "Lake":
@@ -111,7 +114,7 @@ class Lake:
         """Move a committed staging directory into place.
 
         The previous table, if any, is moved aside to ``_retired/`` under the lake root and
-        kept there (a rollback point; pruning old versions is left to the operator).
+        kept there as a rollback point until ``prune``.
         """
         fs, target_p = self._fs(target)
         parent = target_p.getParent()
@@ -129,6 +132,19 @@ class Lake:
             raise OSError(f"could not swap in {target}")
         if not self.is_committed(target):
             self._mark_committed(target)
+        if retired is not None and target in self._written:
+            self._replaced.append(retired)
+        self._written.add(target)
+
+    def prune(self) -> int:
+        """Delete replaced versions that this object wrote itself; returns how many.
+
+        Versions from earlier runs stay. Call it when no reader uses a replaced version.
+        """
+        pruned = len(self._replaced)
+        while self._replaced:
+            self._delete_own(self._replaced.pop())
+        return pruned
 
     def empty_partition(self, target: str) -> None:
         """Replace a silver directory with a committed directory that holds no rows."""

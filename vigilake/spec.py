@@ -33,6 +33,7 @@ ANNUAL_BASIC_SOURCE = "notif_anual_basico"
 ANNUAL_SOURCES = (ANNUAL_FULL_SOURCE, ANNUAL_BASIC_SOURCE)
 DIMENSION_SOURCE = "municipio"
 BATCH_SOURCE = "lote_carga"
+DECLARED_SOURCE = "lote_declarado"
 
 # Which annual source carries each disease (the full breakdown or the short schema).
 ANNUAL_SOURCE_OF = {
