@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SEAM = regex.compile(r"(?<=\S)(?=\s)")
 #: Longer texts are halved at a seam, and longer id lists in the middle.
 LEAF_CHARS, LEAF_IDS = 1 << 20, 1 << 16
+_BYTES = [bytes([c]) for c in range(256)]
 
 
 class BytePairs:
@@ -38,6 +39,7 @@ class BytePairs:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self._split = regex.compile(pattern).findall
         self._pieces = _Pieces(self, most_pieces)
         self._windows: dict[bytes, list[bytes]] = {}
@@ -60,8 +62,8 @@ class BytePairs:
         """Tokens of one piece."""
         if piece in self.ranks or len(piece) < 2:
             return [piece]
-        if piece in self._windows:
-            return self._windows[piece]
+        if (known := self._windows.get(piece)) is not None:
+            return known
         half = len(piece) // 2
         tokens = self.join(self.tree(piece[:half]), self.tree(piece[half:]))
         if len(piece) <= 8:  # parts of words come again in other words
@@ -73,31 +75,30 @@ class BytePairs:
         n = 1
         while True:
             a, b = left[-n:], right[:n]
-            window = self.merge(a + b)
+            window = self.merge(b"".join(a + b))
             if (len(a) == len(left) or window[0] == a[0]) and (len(b) == len(right) or window[-1] == b[-1]):
                 return left[:-n] + window + right[n:]
             n *= 2
 
-    def merge(self, tokens: list[bytes]) -> list[bytes]:
-        """Encode the bytes of a short window from scratch: best-ranked pair first, leftmost of equals."""
-        data = b"".join(tokens)
+    def merge(self, data: bytes) -> list[bytes]:
+        """Encode a short window from scratch: best-ranked pair first, leftmost of equals."""
         if data in self.ranks:
             return [data]
-        if data in self._windows:  # most seams come again in other words
-            return self._windows[data]
+        if (known := self._windows.get(data)) is not None:  # most seams come again in other words
+            return known
         if len(self._windows) >= self._most_windows:
             self._windows.clear()
-        parts = [data[i:i + 1] for i in range(len(data))]
-        ranks, none = self.ranks, len(self.tokens)
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        rank, none = self.ranks.get, len(self.tokens)
+        parts = [_BYTES[c] for c in data]
+        pairs = [rank(data[i:i + 2], none) for i in range(len(data) - 1)]
         while pairs and (best := min(pairs)) < none:
             i = pairs.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
+            parts[i] = joined = self.tokens[best]
+            del parts[i + 1], pairs[i]
             if i < len(pairs):
-                pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
+                pairs[i] = rank(joined + parts[i + 1], none)
             if i:
-                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+                pairs[i - 1] = rank(parts[i - 1] + joined, none)
         if len(data) <= 32:
             self._windows[data] = parts
         return parts
@@ -111,7 +112,7 @@ class _Pieces(dict):
         self.codec, self.most = codec, most
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array([self.codec.ranks[t] for t in self.codec.tree(piece.encode())], "<u4").tobytes()
+        ids = b"".join([self.codec.ids[t] for t in self.codec.tree(piece.encode())])
         if len(piece) <= 64:
             if len(self) >= self.most:
                 self.clear()
