@@ -38,6 +38,26 @@ def test_near_duplicates_equal_brute_force(table, vectors):
     assert all(found[i] == (0, i, True) for i in range(9000, 9005))
 
 
+def pairs_at(cosine, n, width):
+    x, y = np.random.default_rng(4).standard_normal((2, n, width))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    return x, cosine * x + (1 - cosine ** 2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("axes", [3, 4, 5])
+def test_pairs_meet_however_many_axes_a_bucket_has(axes):
+    tables = near_vectors.tables_needed(64, axes, 0.93)
+    x, y = (near_vectors.buckets(rows, tables, axes).reshape(2000, tables, -1) for rows in pairs_at(0.93, 2000, 64))
+    assert (~(x[..., None] == y[:, :, None]).any((1, 2, 3))).sum() <= 3
+
+
+def test_links_of_less_similar_pairs_are_found(spark):
+    rows = np.concatenate(pairs_at(0.801, 300, 32))
+    table = spark.createDataFrame([(i, v.tolist(), i % 300) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    assert near_vectors.near_duplicates(table, 0.8).where("n_links = 0").count() <= 2
+
+
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(table, vectors):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     found = hilbert_search.nearest(table.where("vec_id < 9000"), F.col("vec_id") % 50 == 0).collect()

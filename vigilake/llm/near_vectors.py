@@ -21,6 +21,9 @@ from vigilake.llm.vectors import matrix, usable, widened
 
 #: Vectors on each side of a comparison: a larger bucket is compared in blocks.
 BLOCK = 1024
+#: Share of the pairs just at the least cosine that may meet in no table.
+MISSED = 3e-4
+LEAST_TABLES = 10
 
 
 def rotate(rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -58,6 +61,21 @@ def buckets(rows: np.ndarray, tables: int, axes: int, seed: int = 0) -> np.ndarr
     return np.stack(codes, 1)
 
 
+def tables_needed(width: int, axes: int, least: float) -> int:
+    """Tables with which all but ``MISSED`` of the pairs at a cosine of ``least`` share a bucket.
+
+    More axes make it rarer that a pair meets in one table; how rare is counted on random pairs.
+    """
+    random = np.random.default_rng(1)
+    x, y = random.standard_normal((2, 4096, width))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y *= math.sqrt(max(0.0, 1 - least * least)) / np.linalg.norm(y, axis=1, keepdims=True)
+    a, b = buckets(x, 1, axes), buckets(least * x + y, 1, axes)
+    met = (a[:, :, None] == b[:, None]).any((1, 2)).mean()
+    return max(LEAST_TABLES, math.ceil(math.log(MISSED) / math.log1p(-min(max(met, 1 / len(x)), 0.9))))
+
+
 def _groups(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Smallest id that each row reaches in a symmetric matrix of links."""
     least, before = ids.copy(), None
@@ -89,7 +107,7 @@ def compare(ids: np.ndarray, rows: np.ndarray, codes: np.ndarray, left: np.ndarr
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding",
-                    label: str = "label", tables: int = 10) -> DataFrame:
+                    label: str = "label", tables: int | None = None) -> DataFrame:
     """Link vectors with the same label whose cosine is at least ``least``.
 
     Returns for each row the key, ``n_links`` (other vectors linked directly),
@@ -97,14 +115,17 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, key: str = "vec_id"
     that is its own). Vectors that are null, zero or hold a null or non-finite component, and
     rows without a label or key, link with nothing. Rows with equal keys do not link with each
     other and share their links. The number of axes in a bucket follows the number of vectors,
-    so that unlike vectors seldom share one; of pairs just at a cosine of 0.93, about three in
-    ten thousand (64 components) meet in no table.
+    so that unlike vectors seldom share one, and the number of ``tables`` follows the axes: at
+    every size, about three in ten thousand of the pairs just at a cosine of ``least`` meet in
+    no table. For 0.93 and 64 components that takes 11 tables up to 131,071 vectors, 17 up to
+    16.7 million and 26 beyond.
     """
     all_rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     own = all_rows.where(usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
     total, width = own.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = max(2, 1 << max(0, (width or 1) - 1).bit_length())
     axes = math.ceil(math.log(16 * total + 2) / math.log(2 * width))
+    tables = tables or tables_needed(width, axes, least)
 
     @F.arrow_udf("array<long>")
     def hashed(batch: pa.Array) -> pa.Array:
