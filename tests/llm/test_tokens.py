@@ -15,7 +15,7 @@ from vigilake.llm.tables import tokenizer_file
 
 WORDS = tokenizer_file("word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, ids int"  # a column named like one that the operators make
-PARTS = ["the", "The", "É", "ß.", "don't", "'LL", "42", "½", "İ.", "é", "!!,", " ", "  ", "\n", "\t", " ", "一", "😀", "<|endoftext|>", "aaaaaaa"]
+PARTS = ["the", "The", "É", "ß.", "don't", "'LL", "42", "½", "İ.", "é", "!!,", " ", "  ", "\n", "\t", " ", "一", "😀", "<|endoftext|>", "aaaaaaa", " \u09b9\u09df. "]
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
+from unicodedata import normalize
 
 
 class WordTokens(dict):
@@ -31,7 +32,8 @@ class WordTokens(dict):
         self.lower = normalized == "az" and [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("az")] == ["az"]
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self.apart and word[:-1].lower().isalnum():  # the library splits there too
+        # The library splits there too, unless normalising leaves a mark at the end of the letters.
+        if word[-1:] in self.apart and normalize("NFC", word[:-1]).lower().isalnum():
             ids = self[word[:-1]] + self[word[-1]]
         elif self.lower and word.isascii() and word.isalpha():  # one piece, which only changes case
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes()
