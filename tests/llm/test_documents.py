@@ -88,6 +88,16 @@ def test_context_reveals_identifiers_of_unknown_form(spark):
     assert [found[i]["all"] for i in (6, 7, 8)] == ["", "", ""]
 
 
+def test_context_reveals_long_numbers_that_are_no_cards(spark):
+    numbers = ["123456789012", "1234 5678 9012", "123456 654321", "4111-1111-1111-1111", "378282 246310005"]  # made up, or test cards
+    texts = [f"so reach me at {s} soon" for s in [*SEEDS, *numbers]]
+    found = spans(spark, texts)
+    assert [found[i]["all"] for i in range(5, 10)] == ["identifier:15:27", "identifier:15:29", "identifier:15:21", "card:15:34", "card:15:31"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert [redacted[i] for i in (5, 6, 8)] == [f"so reach me at [{k}] soon" for k in ("identifier", "identifier", "card")]
+
+
 def test_base_spans_equal_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

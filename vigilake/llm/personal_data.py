@@ -27,6 +27,11 @@ PATTERNS = {
 #: Letters and digits, six at least, that may be an identifier but are none of the above.
 IDENTIFIER = (r"(?<![A-Za-z0-9._%+@-])(?<!\+[0-9][ ().0-9-]{0,40})(?=[A-Za-z-]*+[0-9])(?![0-9](?:[ -]?[0-9]){11})"
               r"[A-Za-z0-9](?:-?[A-Za-z0-9]){5,}+(?![A-Za-z0-9._%+-]*+@)")
+#: Identifiers that start like a card number: one word of six or more, or else all groups of digits.
+NUMBER = (r"(?=[0-9](?:[ -]?[0-9]){11})(?<![A-Za-z0-9._%+@-])(?<!\+[0-9][ ().0-9-]{0,40})"
+          r"(?:[0-9](?:-?[A-Za-z0-9]){5,}+|[0-9](?:[ -]?[0-9]){11,}+(?![A-Za-z0-9]))(?![A-Za-z0-9._%+-]*+@)")
+#: Stands for each digit of a card while other numbers are looked for.
+TAKEN = "\ue000"
 #: A lexical pattern is the last two words before an entity, within so many characters.
 CONTEXT_CHARS = 64
 ROUNDS = 3
@@ -61,14 +66,19 @@ def _totals(numbers: Column) -> Column:
 def _context(before: Column) -> Column:
     """The last two words before a place, in lower case with digits as 0."""
     words = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"(?:\S+\s+)?\S+\s*$", 0)
-    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(words)), "[0-9]", "0"), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(words)), f"[0-9{TAKEN}]", "0"), r"\s+", " ")
 
 
 def _spans(docs: DataFrame) -> DataFrame:
     """Adds a column of matches (start, end, value, context) for each pattern and ``identifier``."""
-    for kind, pattern in {**PATTERNS, "identifier": IDENTIFIER}.items():
-        docs = docs.withColumn("found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-        docs = docs.withColumn("between", F.when(F.size("found") > 0, F.split("text", pattern, -1)))
+    for kind, pattern in {**PATTERNS, "identifier": IDENTIFIER, "number": NUMBER}.items():
+        source = "rest" if kind == "number" else "text"
+        docs = docs.withColumn("found", F.regexp_extract_all(source, F.lit(pattern), F.lit(0)))
+        docs = docs.withColumn("between", F.when(F.size("found") > 0, F.split(source, pattern, -1)))
+        if kind == "card":
+            rest = F.zip_with("between", "found", lambda before, v: F.concat(
+                before, F.when(v.isNull(), "").when(_valid("card", v), F.translate(v, "0123456789", TAKEN * 10)).otherwise(v)))
+            docs = docs.withColumn("rest", F.when(F.size("found") > 0, F.array_join(rest, "")).otherwise(F.col("text")))
         steps = F.zip_with(F.slice("between", 1, F.size("found")), F.concat(F.array(F.lit("")), F.col("found")),
                            lambda text, last: F.coalesce(F.length(text) + F.length(last), F.lit(0)).cast("long"))
         docs = docs.withColumn("starts", F.when(F.size("found") > 0, _totals(steps)))
@@ -79,7 +89,8 @@ def _spans(docs: DataFrame) -> DataFrame:
             _context(F.get("between", i)).alias("context")))
         valid = F.filter(rows, lambda m: _valid(kind, m["value"]))
         docs = docs.withColumn(kind, F.when(F.size("found") > 0, valid)).drop("found", "between", "starts")
-    return docs
+    both = F.when(F.col("number").isNull(), F.col("identifier")).when(F.col("identifier").isNull(), F.col("number"))
+    return docs.withColumn("identifier", both.otherwise(F.concat("identifier", "number"))).drop("number", "rest")
 
 
 def good_contexts(seen: DataFrame, least: float = 0.6, support: int = 3) -> DataFrame:
@@ -145,7 +156,7 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     found = found.select("mark", F.transform("discovered", lambda s: s["value"]).alias("values")).dropDuplicates(["mark"])
     own = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"), F.xxhash64(F.col(key), F.coalesce(text, F.lit(""))).alias("mark"))
     own = own.join(found.hint("shuffle_hash"), "mark", "left")
-    for kind, pattern in {**PATTERNS, "identifier": IDENTIFIER}.items():
+    for kind, pattern in [*PATTERNS.items(), ("identifier", NUMBER), ("identifier", IDENTIFIER)]:
         own = own.withColumn("found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
         personal = (lambda v: F.coalesce(F.array_contains("values", v), F.lit(False))) if kind == "identifier" else (lambda v: _valid(kind, v))
         parts = F.zip_with(F.split("text", pattern, -1), F.col("found"), lambda before, v: F.concat(
