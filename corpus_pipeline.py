@@ -28,12 +28,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest ``doc_id``, of each group with a similarity of
-    0.8 or more on five-word shingles. Documents without an id stay; so do rows that repeat
-    the id of a document that stays."""
-    groups = ngram_join.similar_documents(docs, words=5, percent=80)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that with the smallest ``doc_id``, of each group with a similarity of 0.8 or
+    more on five-word shingles. Rows are told apart even if they share an id or have none;
+    those without words all stay."""
+    rows = keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = ngram_join.similar_documents(rows.select("row", "doc.text"), words=5, percent=80, key="row")
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(own).alias("first"))
+    return rows.join(first.select("first.row").hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

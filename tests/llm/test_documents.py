@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigilake.llm import chat, languages, ngram_join, personal_data
 
 
@@ -51,6 +52,14 @@ def test_similar_documents_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in ngram_join.similar_documents(odd).collect()) == [(0, 5), (4, 4), (5, 5), (5, 5)]
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    same, other = "one two three four five six seven", "quite another text with other words"
+    rows = [(None, same), (2, same), (1, same), (1, same), (3, same), (3, other), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, same), (3, other), (4, None), (4, None)]
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null").withColumn("part", F.crc32(F.col("doc_id").cast("string")) % 3)
     model = languages.train(docs.where("part != 1"))
