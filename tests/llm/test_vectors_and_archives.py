@@ -101,3 +101,10 @@ def test_archives_read_back_as_captures(spark):
         else:
             assert (r.response.type, bytes(r.response.payload)) == ("response", data)
     assert warc.captures(warc.read_records(warc.write_archives(rows.limit(0)))).count() == 0
+
+
+def test_archives_hold_every_payload_of_a_repeated_key(spark):
+    first, other = "<p>first</p>" * 20, "<p>other</p>" * 20
+    rows = spark.createDataFrame([(1, "", first), (2, "", first), (2, "", other)], "page_id long, url string, html string")
+    records = warc.read_records(warc.write_archives(rows)).where("type in ('response', 'revisit')").collect()
+    assert sorted((r.type, bytes(r.payload).decode()) for r in records) == [("response", first), ("response", other), ("revisit", "")]

@@ -72,7 +72,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     equal = rows.where((F.octet_length("payload") >= LEAST_REVISIT) & F.col("key").isNotNull()).select("key", "digest")
     first = equal.groupBy("digest").agg(F.min("key").alias("original"), F.max("key").alias("last")).where("last > original")
-    repeats = equal.join(first, "digest").where("key > original").select("key", "original").distinct()
+    repeats = equal.join(first, "digest").where("key > original").select("key", "digest", "original").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = FileSystem.from_uri(folder)
@@ -87,7 +87,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
         fs.move(partial, f"{root}/{number:07}.warc.gz")
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{number:07}.warc.gz"]})
 
-    return keep(rows.join(repeats.hint("shuffle_hash"), "key", "left").mapInArrow(write, "path string"), "archive-list")
+    return keep(rows.join(repeats.hint("shuffle_hash"), ["key", "digest"], "left").mapInArrow(write, "path string"), "archive-list")
 
 
 def _parse(file) -> Iterator[dict]:
