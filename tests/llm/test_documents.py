@@ -97,6 +97,13 @@ def test_context_reveals_identifiers_of_unknown_form(spark):
     assert [found[i]["all"] for i in (6, 7, 8)] == ["", "", ""]
 
 
+def test_discovered_identifiers_lead_to_further_contexts(spark):
+    ids = ["QX-12345-77", "QX-12345-78", "QX-12345-79"]  # made up
+    texts = [f"so reach me at {s} soon" for s in [*SEEDS, *ids]] + [f"her passport no {s} is" for s in [*ids, "ZZ-777-11"]]
+    found = spans(spark, texts)
+    assert [found[i]["all"] for i in range(8, 12)] == ["identifier:16:27"] * 3 + ["identifier:16:25"]
+
+
 def test_context_reveals_long_numbers_that_are_no_cards(spark):
     numbers = ["123456789012", "1234 5678 9012", "123456 654321", "4111-1111-1111-1111", "378282 246310005"]  # made up, or test cards
     texts = [f"so reach me at {s} soon" for s in [*SEEDS, *numbers]]

@@ -98,17 +98,20 @@ def good_contexts(seen: DataFrame, least: float = 0.6, support: int = 3) -> Data
 
     A known value scores 1. In each round a context scores the mean of its different values,
     and an unknown value the mean of its contexts. A context is good if it scores ``least``
-    and stands before at least ``support`` different known values.
+    and stands before at least ``support`` different known values. What stands after a good
+    context is known from the next round on, so it can lead to further contexts.
     """
     links = keep(seen.where("context != ''").groupBy("context", "value").agg(F.max("known").alias("known")), "contexts")
     scored = links.withColumn("score", F.col("known").cast("double"))
+    good = (F.col("trust") >= least) & (F.col("seeds") >= support)
     for turn in range(ROUNDS):
         contexts = scored.groupBy("context").agg(F.avg("score").alias("trust"), F.count_if("known").alias("seeds"))
         if turn < ROUNDS - 1:
-            values = links.where("not known").join(contexts, "context").groupBy("value").agg(F.avg("trust").alias("trust"))
-            score = F.when(F.col("known"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
-            scored = links.join(values, "value", "left").withColumn("score", score).drop("trust")
-    return contexts.where((F.col("trust") >= least) & (F.col("seeds") >= support)).select("context")
+            values = links.where("not known").join(contexts, "context").groupBy("value").agg(F.avg("trust").alias("trust"), F.max(good).alias("found"))
+            known = F.col("known") | F.coalesce("found", F.lit(False))
+            score = F.when(known, 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
+            scored = links.join(values, "value", "left").select("context", "value", known.alias("known"), score.alias("score"))
+    return contexts.where(good).select("context")
 
 
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
