@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.llm import hilbert_search, languages, near_vectors, ngram_join, packing, personal_data, token_files, warc
+from vigilake.llm import alignment, hilbert_search, languages, merkle, near_vectors, ngram_join, packing, personal_data, token_counts, token_files, warc
 from vigilake.llm.byte_bpe import ByteBpe
 from vigilake.llm.tables import tokenizer_file
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,26 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
                         personal_data.listed(F.array_sort(F.concat("base", "discovered"))).alias("spans"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, tried on documents of which half lost their line ends."""
+    docs = _table(spark, folder, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.leaf_digest(*columns, F.col("text"))
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    replacement = F.when(tampered, merkle.leaf_digest(*columns, F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf)
+    proofs = merkle.manifest(docs, "source", "doc_id", leaf, replacement)
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 1024."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of a byte-level and a piece vocabulary aligned over every document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL))

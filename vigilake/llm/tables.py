@@ -9,6 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.sources.lake import scratch_root
@@ -33,6 +35,11 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def first_row_id() -> int:
+    """Number of this task's first row; counting on from it tells all rows of a table apart."""
+    return TaskContext.get().partitionId() << 33
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Contents of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -48,3 +55,12 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(start, end - start)
         start = end
+
+
+def text_parts(text: str, seam: regex.Pattern, most: int = SLICE_BYTES // 2) -> Iterator[str]:
+    """Cut a long text at the first matches of ``seam`` after every ``most`` characters."""
+    start = 0
+    while len(text) - start > most and (cut := seam.search(text, start + most)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:] if start else text
