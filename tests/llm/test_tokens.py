@@ -122,3 +122,9 @@ def ends(plan, counts):
     for i, row in enumerate(plan.tolist()):
         same = i + 1 < len(plan) and plan[i + 1][0] == row[0]
         yield row, plan[i + 1][1] if same else counts[row[0]]
+
+
+def test_round_trip_equals_encoding_and_decoding(spark, docs):
+    bpe = ByteBpe(spark)
+    for r in docs.select("text", bpe.encode("text").alias("ids"), bpe.round_trip("text").alias("both")).collect():
+        assert r.both.ids == r.ids and r.both.decoded.decode() == (r.text or "")

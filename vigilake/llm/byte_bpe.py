@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.llm.tables import tokenizer_file
+from vigilake.llm.tables import slices, tokenizer_file
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,7 @@ _BYTES = [bytes([c]) for c in range(256)]
 class BytePairs:
     """Encoder and decoder for a rank file (lines of base64 token and rank)."""
 
-    def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN, most_pieces: int = 1 << 19):
+    def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN, most_pieces: int = 1 << 18):
         """``most_pieces`` bounds the encodings kept for pieces that come again."""
         self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
@@ -148,7 +148,16 @@ class ByteBpe:
             for ids in batches:
                 yield pa.array((codec.decode(np.frombuffer(i.as_py() or b"", "<u4")) for i in ids), pa.binary())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids:binary,decoded:binary>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(shared.value, pattern)
+            for batch in batches:
+                for part in slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text"):
+                    ids = [codec.encode(t or "") for t in part["text"].to_pylist()]
+                    decoded = pa.array((codec.decode(np.frombuffer(i, "<u4")) for i in ids), pa.binary())
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Ids of each text, as little-endian unsigned 32-bit integers in one binary value."""
@@ -157,3 +166,8 @@ class ByteBpe:
     def decode(self, ids: Column | str) -> Column:
         """Bytes of each id sequence."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """Ids of each text and the bytes they decode to, as a struct ``ids``, ``decoded``; one
+        vocabulary table in each process serves both ways."""
+        return self._round_trip(text)

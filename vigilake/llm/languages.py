@@ -90,7 +90,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
                     sums[name] = sums.get(name, 0) + ngrams(own)
         for name, counts in sums.items():
             seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"language": [name] * len(seen), "feature": seen, "n": counts[seen]})
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["language", "feature", "n"])
 
     known = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
     counts = known.mapInArrow(count, "language string, feature long, n long")

@@ -136,6 +136,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
                     [key, "piece", "start", "length", "ids", "task", "nth"])
+        words.clear()  # the process may go on with other work
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
         cut, f"`{key}` long, piece int, start long, length long, ids binary, task long, nth long")

@@ -21,11 +21,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text encoded with the byte-level vocabulary and decoded again."""
-    bpe = ByteBpe(spark)
-    docs = _table(spark, folder, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return docs.withColumn("decoded", bpe.decode("ids")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = _table(spark, folder, "documents").select("doc_id", ByteBpe(spark).round_trip("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:

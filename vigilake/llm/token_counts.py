@@ -65,8 +65,15 @@ def _tokenizer(tokenizer_json: bytes):
     return Tokenizer.from_str(tokenizer_json.decode())
 
 
-def _pieces(texts: list[str | None], special: re.Pattern | None) -> pa.MapArray:
-    found = [pre_tokens(t, special) if t else {} for t in texts]
+@cache
+def _own_tokens(tokenizer_json: bytes) -> frozenset[str]:
+    """Texts of the vocabulary that encode to a single token; no more than the vocabulary holds."""
+    tokenizer = _tokenizer(tokenizer_json)
+    texts = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
+    return frozenset(t for t, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)) if len(e) == 1)
+
+
+def _map(found: list[dict[str, int]]) -> pa.MapArray:
     ends = np.cumsum([0, *map(len, found)], dtype="i4")
     return pa.MapArray.from_arrays(ends, pa.array(chain.from_iterable(found), pa.string()),
                                    pa.array(chain.from_iterable(f.values() for f in found), pa.int64()))
@@ -77,21 +84,24 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, key: str = "doc_id", te
 
     Counts are those of the library without begin or end tokens; special tokens inside texts
     count as one each. Null and empty texts have none. Rows are counted one by one, also if
-    they share a key or have none; other columns are ignored. Pre-tokens that very many
-    documents hold are joined by broadcast, all others by a shuffle, so no task gets a hot one.
+    they share a key or have none; other columns are ignored. Pre-tokens that are tokens
+    themselves are counted where they stand. Of the others, those that very many documents hold
+    are joined by broadcast, the rest by a shuffle, so no task gets a hot one.
     """
     special = special_tokens(tokenizer_json)
     pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = first_row_id()
+        row, own = first_row_id(), _own_tokens(shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, row = pa.array(range(row, row + part.num_rows), pa.int64()), row + part.num_rows
                 size = pc.fill_null(pc.binary_length(part["text"]), 0).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([part["key"], ids, size, _pieces(part["text"].to_pylist(), pattern)],
-                                                 ["key", "row", "n_bytes", "pieces"])
+                found = [pre_tokens(t, pattern) if t else Counter() for t in part["text"].to_pylist()]
+                longer = [{p: n for p, n in f.items() if p not in own} for f in found]
+                single = pa.array((f.total() - sum(more.values()) for f, more in zip(found, longer)), pa.int64())
+                yield pa.RecordBatch.from_arrays([part["key"], ids, size, single, _map(longer)], schema.names)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
@@ -102,7 +112,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, key: str = "doc_id", te
                                                  ["piece", "documents", "tokens"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = T.StructType([source.schema["key"]]).add("row", "long").add("n_bytes", "long").add("pieces", T.MapType(T.StringType(), T.LongType()))
+    schema = T.StructType([source.schema["key"]]).add("row", "long").add("n_bytes", "long").add("single", "long").add("pieces", T.MapType(T.StringType(), T.LongType()))
     texts = keep(source.mapInArrow(frequencies, schema), "pre-tokens")
     held = texts.select("row", F.explode("pieces").alias("piece", "times"))
     different = held.groupBy("piece").agg(F.count("*").alias("documents"))
@@ -113,4 +123,4 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, key: str = "doc_id", te
     others = held.join(frequent, "piece", "left_anti").join(different.where(~often).select("piece", "tokens"), "piece")
     counts = (held.join(frequent, "piece").unionByName(others)
               .groupBy("row").agg(F.sum(F.col("times") * F.col("tokens")).alias("n_tokens")))
-    return texts.join(counts, "row", "left").select(F.col("key").alias(key), "n_bytes", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"))
+    return texts.join(counts, "row", "left").select(F.col("key").alias(key), "n_bytes", (F.col("single") + F.coalesce("n_tokens", F.lit(0))).alias("n_tokens"))
