@@ -20,11 +20,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Drop documents in no language (null texts and texts without a letter) and fill in
     missing languages. Learned from the documents that have one; repeated rows are kept."""
     model = languages.train(docs)
-    found = docs.withColumn("found", languages.predict(docs, model)["language"])
     if not model.languages:  # nothing to learn from: only what holds no letter is rejected
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    lang = F.coalesce("lang", "found").alias("lang")
-    return found.where(F.col("found") != languages.UNKNOWN).select(*(lang if c == "lang" else c for c in docs.columns))
+    found = docs.select(F.struct("*").alias("doc"), languages.predict(docs, model)["language"].alias("found"))
+    lang = F.coalesce("doc.lang", "found").alias("lang")
+    return found.where(F.col("found") != languages.UNKNOWN).select(*(lang if c == "lang" else f"doc.`{c}`" for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
