@@ -75,6 +75,16 @@ CASES = {
     "published_totals_revisions": (jobs.published_totals_revisions, sql.PUBLISHED_TOTALS_REVISIONS_SQL),
     "nowcast_recent_months": (jobs.nowcast_recent_months, sql.NOWCAST_RECENT_MONTHS_SQL),
     "kpi_inflation_audit": (jobs.kpi_inflation_audit, sql.KPI_INFLATION_AUDIT_SQL),
+    "silver_refresh": (jobs.silver_refresh, sql.SILVER_REFRESH_SQL),
+    "gold_refresh": (jobs.gold_refresh, sql.GOLD_REFRESH_SQL),
+    "refresh_silver_gold": (jobs.refresh_silver_gold, sql.REFRESH_SILVER_GOLD_SQL),
+    "lake_table_row_counts": (jobs.lake_table_row_counts, sql.LAKE_TABLE_ROW_COUNTS_SQL),
+    "rankings_for_every_filter": (jobs.rankings_for_every_filter, sql.RANKINGS_FOR_EVERY_FILTER_SQL),
+    "municipality_code_suggestions": (jobs.municipality_code_suggestions, sql.MUNICIPALITY_CODE_SUGGESTIONS_SQL),
+    "municipality_year_history": (jobs.municipality_year_history, sql.MUNICIPALITY_YEAR_HISTORY_SQL),
+    "repaired_monthly_load": (jobs.repaired_monthly_load, sql.REPAIRED_MONTHLY_LOAD_SQL),
+    "streaming_rows_with_batch_records": (jobs.streaming_rows_with_batch_records, sql.ROWS_WITH_BATCH_RECORDS_SQL),
+    "refresh_changed_tables": (jobs.refresh_changed_tables, sql.REFRESH_CHANGED_TABLES_SQL),
 }
 
 

@@ -89,3 +89,25 @@ def test_streams_read_folders_of_part_files(spark, data_dir, scratch):
     one, many = (jobs.streaming_bronze_monthly_ingest(spark, d) for d in (src, scratch))
     assert one.count() > 0
     assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_rows_and_batch_records_meet_in_any_order(spark, data_dir, scratch):
+    """Records that come before, after and between the rows, with a new object for each run."""
+    src = f"{data_dir}/sf0.001"
+    want = sorted(map(tuple, jobs.streaming_rows_with_batch_records(spark, src).collect()), key=str)
+    for table in ("notif_mensal", "lote_carga"):
+        for i, part in enumerate(spark.read.parquet(f"{src}/{table}.parquet").randomSplit([1.0, 1.0], seed=3)):
+            part.write.parquet(f"{scratch}/{i}/{table}.parquet")
+    # a stream follows one folder, in which the second halves land later
+    lake, first, second = Lake.fresh(spark), f"{scratch}/0", f"{scratch}/1"
+    streaming.RowsWithRecords(lake).run(rows=streaming._stream(spark, first, "notif_mensal"))
+    job = streaming.RowsWithRecords(lake)
+    assert job.missing().agg(F.sum("linhas")).first()[0] == job.read().count() > 0
+    job.run(records=streaming._stream(spark, first, "lote_carga"))
+    known = spark.read.parquet(f"{first}/lote_carga.parquet")
+    assert job.missing().join(known, "id_lote").isEmpty() and not job.missing().isEmpty()
+    for table in ("lote_carga", "notif_mensal"):
+        os.rename(f"{second}/{table}.parquet", f"{first}/{table}-later.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        streaming.RowsWithRecords(lake).run(streaming._stream(spark, first, "notif_mensal"), streaming._stream(spark, first, "lote_carga"))
+    assert sorted(map(tuple, streaming.RowsWithRecords(lake).read().collect()), key=str) == want

@@ -9,6 +9,7 @@ folder (``spark.checkpoint.dir``) and return what they read back from it.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from vigilake import spec
 from vigilake.functions.cleaning import bronze_rule
-from vigilake.operators import approx, breakdowns, explore, gold, quality, regional, series, silver, timeliness
+from vigilake.operators import approx, breakdowns, explore, forecast, gold, quality, regional, series, shifts, silver, timeliness
 from vigilake.plans import bronze as bronze_jobs
-from vigilake.plans import derived, layers, single_sources, verified_batches
-from vigilake.plans.incremental import BatchAppender, merge_batches, quarantine, read_merged
+from vigilake.plans import changes, derived, layers, single_sources, verified_batches
+from vigilake.plans.incremental import BatchAppender, load_mended, merge_batches, quarantine, read_mended, read_merged
 from vigilake.sources import extracts
-from vigilake.sources.lake import Lake
+from vigilake.sources.lake import Lake, scratch_root
+from vigilake.sources.versions import Versions
 from vigilake.streaming import jobs as streaming
 
 log = logging.getLogger(__name__)
@@ -116,6 +118,14 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read(qpath).select(*cols)
 
 
+def repaired_monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load monthly rows whose keys are right or wrong only in form; the rest goes to quarantine."""
+    lake = Lake.fresh(spark)
+    target = f"{lake.root}/bronze/mensal_corrigido"
+    load_mended(lake, extracts.monthly(spark, source_dir), target, f"{lake.root}/quarantine/chaves")
+    return read_mended(lake, target)
+
+
 # ---------------------------------------------------------------- silver and gold jobs
 def _raise_failed(results: dict[str, object]) -> None:
     """Raise if a silver write failed for any disease, naming each with its error."""
@@ -145,7 +155,7 @@ def _lake_with_silver(spark: SparkSession, source_dir: str, strict: bool = False
                 report += [(spec.bronze_table_name(d, "anual"), "erro", None) for d in carried]
                 continue
             groups.append((carried, df))
-        results = layers._write_silver(lake, "anual", groups, dim)
+        results = layers.write_silver(lake, "anual", groups, dim)
         _raise_failed(results)
         report += [(spec.bronze_table_name(d, "anual"), "ok", n) for d, n in results.items()]
     if "mensal" in grains:
@@ -179,14 +189,18 @@ def silver_monthly_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def replace_disease_partition(spark: SparkSession, source_dir: str, doenca: str = "dengue") -> DataFrame:
-    """Build annual silver for all diseases, then rebuild and swap in one disease's rows."""
-    lake, _ = _lake_with_silver(spark, source_dir, grains=("anual",))
-    source = spec.ANNUAL_SOURCE_OF.get(doenca)
+    """Build annual silver for all diseases, then rebuild and publish one disease's rows.
+
+    Readers follow the published version: they see the disease's old rows up to that moment and
+    the new ones after it. If the rebuild fails, the version before it stays.
+    """
+    versions, dimension = _fresh_versions(spark), derived.bronze_dimension(spark, source_dir)
     frames = derived.bronze_annual_frames(spark, source_dir)
-    rows = frames[source].where(F.col(spec.DISEASE_COL) == doenca) if source else None
-    if rows is not None:
-        _raise_failed(layers.replace_disease(lake, rows, doenca, derived.bronze_dimension(spark, source_dir)))
-    return lake.read_silver("anual")
+    layers.publish_silver(versions, "anual", [([d for d in spec.DISEASES if spec.ANNUAL_SOURCE_OF[d] == name], df) for name, df in frames.items()], dimension)
+    if doenca in spec.DISEASES:
+        rows = frames[spec.ANNUAL_SOURCE_OF[doenca]].where(F.col(spec.DISEASE_COL) == doenca)
+        layers.publish_silver(versions, "anual", [([doenca], rows)], dimension)
+    return versions.lake().read_silver("anual")
 
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,6 +240,38 @@ def lake_table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(spark, [(c, t, counts.get((c, t), 0)) for c, t, _ in tables], "camada string, tabela string, linhas bigint")
 
 
+CUTOFF = "2025-01-01 00:00:00"
+
+
+def _sources(spark: SparkSession, source_dir: str) -> changes.Sources:
+    return changes.Sources(extracts.dimension(spark, source_dir), extracts.annual_sources(spark, source_dir), extracts.monthly(spark, source_dir))
+
+
+def _fresh_versions(spark: SparkSession) -> Versions:
+    return Versions(spark, f"{scratch_root(spark)}/versions-{uuid.uuid4().hex}")
+
+
+def refresh_changed_tables(spark: SparkSession, source_dir: str, corte: str = CUTOFF) -> DataFrame:
+    """Refresh a lake that knows the batches loaded before ``corte`` (UTC) with all others, and
+    report which of its tables that rebuilt."""
+    versions, sources = _fresh_versions(spark), _sources(spark, source_dir)
+    changes.refresh_changed(versions, sources.before(extracts.batches(spark, source_dir), corte))
+    version, rebuilt = changes.refresh_changed(versions, sources)
+    return _report(spark, [(*t.split("/"), "refeita" if t in rebuilt else "mantida", version.rows[t]) for t in version.tables],
+                   "camada string, tabela string, acao string, linhas bigint")
+
+
+def restore_lake_version(spark: SparkSession, source_dir: str, corte: str = CUTOFF) -> DataFrame:
+    """Refresh a lake that knows the batches loaded before ``corte`` (UTC), undo that refresh, and
+    report the rows of every table before it, after it and now."""
+    versions, sources = _fresh_versions(spark), _sources(spark, source_dir)
+    before, _ = changes.refresh_changed(versions, sources.before(extracts.batches(spark, source_dir), corte))
+    after, _ = changes.refresh_changed(versions, sources)
+    now = changes.case_totals(versions, versions.restore(before))
+    return _report(spark, [(*t.split("/"), before.rows[t], after.rows[t], *now[t]) for t in now],
+                   "camada string, tabela string, linhas_1 bigint, linhas_2 bigint, linhas bigint, casos bigint")
+
+
 def _write_gold(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     lake = Lake.fresh(spark)
     lake.replace(df, lake.gold_path(table))
@@ -289,6 +335,10 @@ def top50_municipality_table(spark: SparkSession, source_dir: str, doenca: str |
     return _top(spark, source_dir, 50, True, doenca, ano, regiao, uf)
 
 
+def rankings_for_every_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.rankings_for_every_filter(derived.gold_municipality_year(spark, source_dir))
+
+
 # ---------------------------------------------------------------- breakdown reports
 def breakdown_long_format(spark: SparkSession, source_dir: str) -> DataFrame:
     return breakdowns.breakdown_long_format(derived.silver_annual(spark, source_dir))
@@ -335,6 +385,11 @@ def incidence_by_uf_year(spark: SparkSession, source_dir: str) -> DataFrame:
                                          extracts.read_table(spark, source_dir, spec.POPULATION_SOURCE))
 
 
+def smoothed_municipal_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return regional.smoothed_municipal_incidence(derived.gold_municipality_year(spark, source_dir),
+                                                 extracts.read_table(spark, source_dir, spec.POPULATION_SOURCE))
+
+
 def cases_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return regional.cases_by_region_year(derived.gold_municipality_year(spark, source_dir))
 
@@ -412,6 +467,14 @@ def outbreak_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.outbreak_episodes(endemic_channel_alerts(spark, source_dir))
 
 
+def case_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shifts.case_level_shifts(derived.gold_municipality_year(spark, source_dir))
+
+
+def monthly_case_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.monthly_case_forecast(derived.gold_monthly(spark, source_dir))
+
+
 # ---------------------------------------------------------------- audits
 def _raw_sources(spark, source_dir):
     return {spec.MONTHLY_SOURCE: extracts.monthly(spark, source_dir), **extracts.annual_sources(spark, source_dir)}
@@ -433,6 +496,10 @@ def unmatched_municipality_codes(spark: SparkSession, source_dir: str) -> DataFr
     return quality.unmatched_municipality_codes(by_grain, derived.bronze_dimension(spark, source_dir))
 
 
+def municipality_code_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.municipality_code_suggestions(unmatched_municipality_codes(spark, source_dir), derived.bronze_dimension(spark, source_dir))
+
+
 def duplicate_dimension_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_dimension_codes(derived.bronze_dimension(spark, source_dir))
 
@@ -464,6 +531,10 @@ def published_totals_revisions(spark: SparkSession, source_dir: str) -> DataFram
                                                  extracts.batches(spark, source_dir))
 
 
+def municipality_year_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeliness.municipality_year_history(list(derived.bronze_annual_frames(spark, source_dir).values()), extracts.batches(spark, source_dir))
+
+
 # ---------------------------------------------------------------- approximate
 def approx_distinct_municipalities_by_disease_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_distinct_municipalities(derived.bronze_monthly(spark, source_dir))
@@ -498,6 +569,12 @@ def streaming_bronze_monthly_ingest(spark: SparkSession, source_dir: str) -> Dat
     return job.read()
 
 
+def streaming_rows_with_batch_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    job = streaming.RowsWithRecords(Lake.fresh(spark))
+    job.run(streaming._stream(spark, source_dir, spec.MONTHLY_SOURCE), streaming._stream(spark, source_dir, spec.BATCH_SOURCE))
+    return job.read()
+
+
 def streaming_monthly_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     job = streaming.GoldStream(lake, "casos_mensais", keys=streaming.MONTHLY_GOLD_KEYS,

@@ -580,3 +580,71 @@ quotas AS (SELECT *, CASE WHEN final > 0 THEN coalesce(ate, 0) / final END AS co
 SELECT doenca, ano, mes, CAST(idade AS INTEGER) AS idade, observado, completude,
        CASE WHEN completude > 0 THEN observado / completude END AS estimado FROM quotas
 """
+
+RANKINGS_FOR_EVERY_FILTER_SQL = LAYERS_SQL + f"""
+SELECT doenca, ano, regiao, uf, CAST(rank AS INTEGER) AS rank, codigo_municipio, nome_municipio, total_casos FROM (
+  SELECT *, row_number() OVER (PARTITION BY doenca, ano, regiao, uf
+                               ORDER BY total_casos DESC, codigo_municipio, nome_municipio ASC NULLS LAST) AS rank
+  FROM (SELECT x.doenca, x.ano, g.regiao, g.uf, x.codigo_municipio, x.nome_municipio, CAST(sum(x.casos_ano) AS BIGINT) AS total_casos
+        FROM gold_mun_ano x {_GEO} GROUP BY x.codigo_municipio, x.nome_municipio, CUBE (x.doenca, x.ano, g.regiao, g.uf)
+        HAVING (grouping(g.regiao) = 1 OR g.regiao IS NOT NULL) AND (grouping(g.uf) = 1 OR g.uf IS NOT NULL)))
+WHERE rank <= 50
+"""
+
+MUNICIPALITY_CODE_SUGGESTIONS_SQL = f"""
+WITH fora AS (SELECT codigo_municipio, CAST(sum(linhas) AS BIGINT) AS linhas FROM ({UNMATCHED_MUNICIPALITY_CODES_SQL}) GROUP BY 1),
+conhecidos AS (SELECT DISTINCT codigo_municipio AS sugestao FROM ({BRONZE_MUNICIPALITY_LOAD_SQL}) WHERE codigo_municipio IS NOT NULL)
+SELECT f.codigo_municipio, c.sugestao, f.linhas FROM fora f
+LEFT JOIN conhecidos c ON abs(length(f.codigo_municipio) - length(c.sugestao)) <= 1 AND levenshtein(f.codigo_municipio, c.sugestao) = 1
+"""
+
+MUNICIPALITY_YEAR_HISTORY_SQL = LAYERS_SQL + """
+, cargas AS (SELECT b.doenca, b.codigo_municipio, b.ano, l.carregado_em, sum(b.casos_ano) AS casos
+             FROM b_anual b JOIN lote_carga l ON l.id_lote = b.id_lote WHERE b.tipo_municipio = 'residencia' GROUP BY 1, 2, 3, 4),
+totais AS (SELECT *, CAST(sum(casos) OVER (PARTITION BY doenca, codigo_municipio, ano ORDER BY carregado_em) AS BIGINT) AS casos_ano FROM cargas),
+mudancas AS (SELECT *, lag(casos_ano) OVER (PARTITION BY doenca, codigo_municipio, ano ORDER BY carregado_em) AS antes FROM totais)
+SELECT doenca, codigo_municipio, ano, carregado_em AS valido_de,
+       lead(carregado_em) OVER (PARTITION BY doenca, codigo_municipio, ano ORDER BY carregado_em) AS valido_ate, casos_ano
+FROM mudancas WHERE antes IS DISTINCT FROM casos_ano
+"""
+
+REPAIRED_MONTHLY_LOAD_SQL = f"""
+WITH chaves AS (
+  SELECT *, regexp_replace({_strip_sql('codigo_municipio')}, '\\.0$', '') AS codigo, {_strip_sql('ano')} AS a,
+         regexp_replace({_strip_sql('mes')}, '^([0-9])$', '0\\1') AS m, lower({_strip_sql('tipo_municipio')}) AS tipo
+  FROM notif_mensal)
+SELECT doenca, codigo AS codigo_municipio, a AS ano, m AS mes, tipo AS tipo_municipio, {_measure_sql('casos_mes')} AS casos_mes, id_lote,
+       codigo IS DISTINCT FROM codigo_municipio OR a IS DISTINCT FROM ano OR m IS DISTINCT FROM mes OR tipo IS DISTINCT FROM tipo_municipio AS mendada
+FROM chaves WHERE regexp_full_match(a, '[0-9]{{4}}') AND a BETWEEN '{spec.FIRST_YEAR}' AND '{spec.LAST_YEAR}'
+  AND regexp_full_match(m, '0[1-9]|1[0-2]') AND regexp_full_match(codigo, '[0-9]{{6}}') AND tipo IS NOT NULL
+"""
+
+ROWS_WITH_BATCH_RECORDS_SQL = LAYERS_SQL + """
+SELECT b.*, l.carregado_em, l.origem FROM b_mensal b LEFT JOIN lote_carga l ON l.id_lote = b.id_lote
+"""
+
+SMOOTHED_MUNICIPAL_INCIDENCE_SQL = LAYERS_SQL + f"""
+, pessoas AS (SELECT {_strip_sql('codigo_municipio')} AS codigo_municipio, ano, max(populacao) AS n
+              FROM populacao WHERE populacao > 0 AND codigo_municipio IS NOT NULL AND ano IS NOT NULL GROUP BY 1, 2),
+casos AS (SELECT doenca, codigo_municipio, ano, sum(casos_ano) AS c FROM gold_mun_ano GROUP BY 1, 2, 3),
+taxas AS (SELECT d.doenca, p.*, CAST(coalesce(c.c, 0) AS BIGINT) AS c FROM pessoas p CROSS JOIN diseases d LEFT JOIN casos c
+          ON c.doenca = d.doenca AND c.codigo_municipio = p.codigo_municipio AND c.ano = p.ano),
+pais AS (SELECT doenca, ano, sum(c) / sum(n) AS m, sum(n) AS total, count(*) AS k FROM taxas GROUP BY 1, 2),
+dispersao AS (SELECT t.doenca, t.ano, any_value(p.m) AS m, sum(t.n * (t.c / t.n - p.m) ** 2) / any_value(p.total)
+                     - any_value(p.m) * any_value(p.k) / any_value(p.total) AS a
+              FROM taxas t JOIN pais p ON p.doenca = t.doenca AND p.ano = t.ano GROUP BY 1, 2)
+SELECT t.doenca, t.codigo_municipio, t.ano, t.c AS casos, t.n AS populacao, 100000 * (t.c / t.n) AS incidencia,
+       100000 * (d.m + CASE WHEN d.m > 0 AND d.a > 0 THEN d.a / (d.a + d.m / t.n) ELSE 0 END * (t.c / t.n - d.m)) AS suavizada
+FROM taxas t JOIN dispersao d ON d.doenca = t.doenca AND d.ano = t.ano
+"""
+
+REFRESH_CHANGED_TABLES_SQL = f"""
+WITH tardios AS (SELECT id_lote FROM lote_carga WHERE carregado_em >= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+novas AS (SELECT DISTINCT doenca || '_mensal' AS tabela FROM notif_mensal WHERE id_lote IN (FROM tardios)
+          UNION SELECT DISTINCT doenca || '_anual' FROM (SELECT doenca, id_lote FROM notif_anual_completo
+                                                         UNION ALL SELECT doenca, id_lote FROM notif_anual_basico) WHERE id_lote IN (FROM tardios))
+SELECT camada, tabela, CASE WHEN tabela IN (FROM novas) OR camada = 'gold' AND EXISTS (
+           SELECT 1 FROM novas n WHERE n.tabela LIKE CASE WHEN t.tabela = 'casos_mensais' THEN '%_mensal' ELSE '%_anual' END)
+         THEN 'refeita' ELSE 'mantida' END AS acao, linhas
+FROM ({REFRESH_ALL_LAYERS_SQL}) t
+"""

@@ -71,3 +71,23 @@ def ufs_for_region(gold_municipality_year: DataFrame, regiao: str | None = None)
     if regiao is not None:
         df = df.where(F.col("regiao") == F.lit(regiao))
     return df.select("regiao", "uf").distinct()
+
+
+def rankings_for_every_filter(gold_municipality_year: DataFrame, k: int = 50) -> DataFrame:
+    """The first k municipalities of every choice of disease, year, region and state that matches
+    a row, where NULL stands for all. Each choice ranks as :func:`top_municipalities` does.
+
+    Totals are summed once for each combination of disease and year; a municipality then enters
+    the (at most four) choices of region and state that its code belongs to. Every task drops
+    what cannot be among its first k before the ranking's shuffle.
+    """
+    keys = [F.col(c) for c in (spec.CODE, spec.NAME, spec.DISEASE_COL, spec.YEAR)]
+    totals = gold_municipality_year.groupingSets([keys, keys[:3], [*keys[:2], keys[3]], keys[:2]], *keys).agg(F.sum("casos_ano").cast("long").alias("total_casos"))
+    every = F.lit(None).cast("string")
+    places = [F.struct(r.alias("regiao"), u.alias("uf")) for r, u in ((every, every), (F.col("regiao"), every), (every, F.col("uf")), (F.col("regiao"), F.col("uf")))]
+    own = F.when(F.col("uf").isNull(), F.array(places[0])).otherwise(F.array(*places))
+    choices = with_geography(totals).select(spec.CODE, spec.NAME, spec.DISEASE_COL, spec.YEAR, "total_casos", F.explode(own).alias("p")).select("*", "p.*")
+    choice = [spec.DISEASE_COL, spec.YEAR, "regiao", "uf"]
+    order = [F.col("total_casos").desc(), F.col(spec.CODE).asc(), F.col(spec.NAME).asc_nulls_last()]
+    ranked = choices.withColumn("rank", F.row_number().over(Window.partitionBy(*choice).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select(*choice, "rank", spec.CODE, spec.NAME, "total_casos")

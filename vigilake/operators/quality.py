@@ -157,3 +157,37 @@ def kpi_inflation_audit(kpi: DataFrame, annual_sources: list[DataFrame]) -> Data
     return kpi.withColumnRenamed("total_casos", "kpi").join(sums, spec.DISEASE_COL, "left").select(
         spec.DISEASE_COL, "kpi", (F.col("kpi") - F.col("_rows")).alias("por_dimensao"),
         (F.col("_rows") - F.col("corrigido")).alias("por_repeticao"), "corrigido")
+
+
+def _one_left_out(code: Column) -> Column:
+    """``code`` without each of its characters in turn."""
+    places = F.sequence(F.lit(1), F.char_length(code))
+    return F.when(F.char_length(code) > 0, F.transform(places, lambda i: F.concat(
+        F.substring(code, F.lit(1), i - 1), F.substring(code, i + 1, F.char_length(code))))).otherwise(F.array().cast("array<string>"))
+
+
+def _numbered(variants: Column) -> Column:
+    return F.transform(variants, lambda v, i: F.struct(i.cast("int").alias("place"), v.alias("rest")))
+
+
+def municipality_code_suggestions(unmatched: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Known codes that differ from an unknown one by one inserted, deleted or replaced character.
+
+    Two codes are that near when they are equal after leaving out the same character of both, or
+    one character of the longer one. So codes meet in an equi-join on what is left; no pairs
+    are compared. ``unmatched`` has rows ``codigo_municipio`` and ``linhas``, which are summed
+    per code. A code near to none keeps one row without a suggestion.
+    """
+    unknown = unmatched.groupBy(spec.CODE).agg(F.sum("linhas").cast("long").alias("linhas"))
+    known = dimension.where(F.col(spec.CODE).isNotNull()).select(F.col(spec.CODE).alias("sugestao")).distinct()
+
+    def keys(code: str, kept: int, cut: int) -> Column:
+        """Places from 0 on match replacements; ``kept`` marks the whole code, ``cut`` each shorter one."""
+        shorter = _one_left_out(F.col(code))
+        whole = F.array(F.struct(F.lit(kept).alias("place"), F.col(code).alias("rest")))
+        longer = F.transform(F.array_distinct(shorter), lambda v: F.struct(F.lit(cut).alias("place"), v.alias("rest")))
+        return F.inline(F.concat(_numbered(shorter), whole, longer))
+
+    near = (unknown.select(spec.CODE, keys(spec.CODE, -1, -2)).join(known.select("sugestao", keys("sugestao", -2, -1)), ["place", "rest"])
+            .select(spec.CODE, "sugestao").distinct())
+    return unknown.join(near, spec.CODE, "left").select(spec.CODE, "sugestao", "linhas")

@@ -143,3 +143,31 @@ def top_municipalities_by_region(gold_municipality: DataFrame, k: int = 5) -> Da
     w = Window.partitionBy(spec.DISEASE_COL, "regiao").orderBy(F.col("total_casos").desc(), F.col(spec.CODE).asc())
     return (codes.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select(spec.DISEASE_COL, "regiao", "rank", spec.CODE, "total_casos"))
+
+
+def smoothed_municipal_incidence(gold_municipality_year: DataFrame, population: DataFrame) -> DataFrame:
+    """Cases per 100,000 inhabitants per disease, municipality and year, as observed and smoothed.
+
+    A small municipality's rate says little: one case more or less moves it far. So each rate is
+    drawn toward the national one of that disease and year, the more so the larger its chance
+    error is beside the true spread between municipalities (an empirical Bayes estimate from
+    the moments of all rates). Every municipality with inhabitants takes part, also without cases.
+    """
+    keys = [spec.DISEASE_COL, spec.CODE, spec.YEAR]
+    people = (population.where((F.col("populacao") > 0) & F.col(spec.CODE).isNotNull() & F.col(spec.YEAR).isNotNull())
+              .groupBy(strip_space(F.col(spec.CODE)).alias(spec.CODE), spec.YEAR).agg(F.max("populacao").alias("populacao")))
+    every = people.select(F.explode(F.array(*map(F.lit, spec.DISEASES))).alias(spec.DISEASE_COL), "*")
+    cases = gold_municipality_year.groupBy(*keys).agg(F.sum("casos_ano").cast("long").alias("casos"))
+    rates = every.join(cases, keys, "left").withColumn("casos", F.coalesce("casos", F.lit(0).cast("long")))
+
+    # The spread follows from sums alone: sum(n * (c/n - m)^2) = sum(c^2 / n) - m * sum(c).
+    c, n = F.col("casos").cast("double"), F.col("populacao").cast("double")
+    national = rates.groupBy(spec.DISEASE_COL, spec.YEAR).agg(
+        (F.sum("casos") / F.sum("populacao")).alias("m"), F.sum("populacao").alias("n"), F.sum("casos").alias("c"),
+        F.sum(c * c / n).alias("squares"), F.count(F.lit(1)).alias("k"))
+    spread = (F.col("squares") - F.col("m") * F.col("c") - F.col("m") * F.col("k")) / F.col("n")
+    national = national.select(spec.DISEASE_COL, spec.YEAR, "m", spread.alias("a"))
+    own = c / n
+    weight = F.when((F.col("m") > 0) & (F.col("a") > 0), F.col("a") / (F.col("a") + F.col("m") / n)).otherwise(0.0)
+    return rates.join(national, [spec.DISEASE_COL, spec.YEAR]).select(
+        *keys, "casos", "populacao", (100000 * own).alias("incidencia"), (100000 * (F.col("m") + weight * (own - F.col("m")))).alias("suavizada"))

@@ -7,8 +7,9 @@ one row for each key and batch.
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake import spec
@@ -64,3 +65,20 @@ def published_totals_revisions(bronze_annual: list[DataFrame], batches: DataFram
         F.count_if(~before).alias("lotes"))
     change = F.col("atual") - F.coalesce("publicado", F.lit(0))
     return totals.where(change != 0).select(*key, "publicado", "atual", change.alias("diferenca"), "lotes")
+
+
+def municipality_year_history(bronze_annual: list[DataFrame], batches: DataFrame) -> DataFrame:
+    """Every value that a municipality's yearly total had, and from when to when it was valid.
+
+    A batch changes a total when it is loaded; batches of the same instant count together. The
+    rows of a total are thus its values in order, each valid until the next one begins.
+    """
+    keys = [spec.DISEASE_COL, spec.CODE, spec.YEAR]
+    per_batch = [residents(df).groupBy(*keys, spec.BATCH).agg(F.sum("casos_ano").alias("casos_ano")) for df in bronze_annual]
+    loaded = reduce(DataFrame.unionByName, per_batch).join(batches.select(spec.BATCH, "carregado_em"), spec.BATCH)
+    in_order = Window.partitionBy(*keys).orderBy("carregado_em")
+    values = (loaded.groupBy(*keys, "carregado_em").agg(F.sum("casos_ano").alias("casos_ano"))
+              .withColumn("casos_ano", F.sum("casos_ano").over(in_order).cast("long"))
+              .withColumn("before", F.lag("casos_ano").over(in_order)))
+    changes = values.where(F.col("before").isNull() | (F.col("before") != F.col("casos_ano")))
+    return changes.select(*keys, F.col("carregado_em").alias("valido_de"), F.lead("carregado_em").over(in_order).alias("valido_ate"), "casos_ano")

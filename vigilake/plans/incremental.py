@@ -10,13 +10,15 @@ directory the ledger does not list, so an interrupted run neither loses nor doub
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigilake import spec
-from vigilake.functions.cleaning import bronze_rule
+from vigilake.functions.cleaning import bronze_rule, measure_to_bigint, year_in_range
+from vigilake.functions.text import is_calendar_month, is_digits, is_four_digit_year, strip_space
 from vigilake.operators.quality import with_violation
 from vigilake.sources.lake import Lake
 
@@ -140,3 +142,33 @@ def quarantine(lake: Lake, monthly_source: DataFrame, quarantine_path: str, vali
     checked = with_violation(monthly_source).withColumn(
         "_destino", F.when(F.col("motivo").isNull(), "validas").otherwise("quarentena"))
     return lake.replace_fanout(checked, "_destino", {"quarentena": quarantine_path, "validas": valid_path})
+
+
+def mend_keys(monthly_source: DataFrame) -> DataFrame:
+    """Monthly rows with the form of their keys mended, whether that changed any (``mendada``) and
+    whether the row can then be counted (``valida``). Mending a mended row changes nothing."""
+    keys = {c: strip_space(F.col(c)) for c in spec.KEYS["mensal"]}
+    keys[spec.CODE] = F.regexp_replace(keys[spec.CODE], r"\.0\z", "")
+    keys[spec.MONTH] = F.regexp_replace(keys[spec.MONTH], r"\A([0-9])\z", "0$1")
+    keys[spec.KIND] = F.lower(keys[spec.KIND])
+    kept = monthly_source.select("*", F.struct(*(c.alias(k) for k, c in keys.items())).alias("chaves"))
+    year, code = F.col(f"chaves.{spec.YEAR}"), F.col(f"chaves.{spec.CODE}")
+    valid = (is_four_digit_year(year) & year_in_range(year) & is_calendar_month(F.col(f"chaves.{spec.MONTH}"))
+             & is_digits(code, 6) & F.col(f"chaves.{spec.KIND}").isNotNull())
+    changed = reduce(Column.__or__, (~F.col(f"chaves.{k}").eqNullSafe(F.col(k)) for k in keys))
+    return kept.select("*", changed.alias("mendada"), F.coalesce(valid, F.lit(False)).alias("valida"))
+
+
+def load_mended(lake: Lake, monthly_source: DataFrame, target: str, quarantine_path: str) -> dict[str, int]:
+    """Write rows whose keys are right or could be mended to ``target``, and all others as they
+    came to the quarantine table."""
+    # One table per outcome needs one schema: the source row and what was made of it.
+    rows = mend_keys(monthly_source).withColumn("_destino", F.when(F.col("valida"), "validas").otherwise("quarentena"))
+    return lake.replace_fanout(rows, "_destino", {"validas": target, "quarentena": quarantine_path})
+
+
+def read_mended(lake: Lake, target: str) -> DataFrame:
+    """The mended rows with bronze monthly columns, and ``mendada``."""
+    rows = lake.read(target)
+    cases = measure_to_bigint(F.col("casos_mes"), rows.schema["casos_mes"].dataType)
+    return rows.select(spec.DISEASE_COL, *(F.col(f"chaves.{k}").alias(k) for k in spec.KEYS["mensal"]), cases.alias("casos_mes"), spec.BATCH, "mendada")

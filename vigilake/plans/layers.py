@@ -17,6 +17,7 @@ from vigilake import spec
 from vigilake.operators import gold, silver
 from vigilake.plans import bronze as bronze_jobs
 from vigilake.sources.lake import Lake
+from vigilake.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ GOLD_GRAIN = {"kpi_total_por_doenca": "anual", "casos_por_municipio_ano": "anual
               "casos_mensais": "mensal", "casos_por_municipio": "anual"}
 
 
-def _write_silver(lake: Lake, grain: str, groups, dimension: DataFrame) -> dict[str, object]:
+def write_silver(lake: Lake, grain: str, groups, dimension: DataFrame) -> dict[str, object]:
     """Write silver for ``groups`` — (diseases, bronze frame) pairs — in one pass.
 
     If that write fails, each disease is retried on its own so that only the failing
@@ -81,7 +82,7 @@ def refresh_silver(lake: Lake, strict: bool = False, grains=spec.GRAINS) -> list
     for grain in grains:
         frames, errors = _bronze_frames(lake, grain, strict=strict)
         groups = [([d], df) for d, df in frames.items()]
-        results = {} if not lake.is_committed(dim_path) else _write_silver(lake, grain, groups, lake.read(dim_path))
+        results = {} if not lake.is_committed(dim_path) else write_silver(lake, grain, groups, lake.read(dim_path))
         if not lake.is_committed(dim_path):
             errors.update({d: FileNotFoundError(dim_path) for d in frames})
         for d in spec.DISEASES:
@@ -99,8 +100,8 @@ def _silver_complete(lake: Lake, grain: str) -> bool:
     return all(lake.is_committed(lake.silver_path(d, grain)) for d in spec.DISEASES)
 
 
-def refresh_gold(lake: Lake, failed_grains=()) -> list[tuple[str, str, int | None]]:
-    """Rebuild the four gold tables from the lake's silver."""
+def refresh_gold(lake: Lake, failed_grains=(), tables=spec.GOLD_TABLES) -> list[tuple[str, str, int | None]]:
+    """Rebuild the four gold tables, or only ``tables``, from the lake's silver."""
     spark = lake.spark
     builders = {
         "kpi_total_por_doenca": lambda a, m: gold.kpi_total_by_disease(spark, a),
@@ -112,7 +113,7 @@ def refresh_gold(lake: Lake, failed_grains=()) -> list[tuple[str, str, int | Non
     # Three of the tables sum annual silver further: it is scanned and reduced once for them.
     annual, monthly = gold.annual_totals(lake.read_silver("anual")).persist(), lake.read_silver("mensal")
     report = []
-    for table, build in builders.items():
+    for table, build in ((t, build) for t, build in builders.items() if t in tables):
         if not ready[GOLD_GRAIN[table]]:
             report.append((table, "erro", None))
             continue
@@ -142,9 +143,23 @@ def refresh_layers(lake: Lake, spark: SparkSession, source_dir: str, etapa: str
     return rows
 
 
-def replace_disease(lake: Lake, bronze_rows: DataFrame, disease: str, dimension: DataFrame, grain: str = "anual"):
-    """Rebuild one disease's silver rows and swap them in; other diseases stay untouched."""
-    return _write_silver(lake, grain, [([disease], bronze_rows)], dimension)
+def publish_silver(versions: Versions, grain: str, groups, dimension: DataFrame) -> Version:
+    """Rebuild the silver tables of the diseases in ``groups`` and publish them in one step.
+
+    All other tables stay as they are. If one disease fails, none is replaced.
+    """
+    last = versions.current()
+    rebuilt = [d for ds, _ in groups for d in ds]
+    own = {f"silver/{spec.bronze_table_name(d, grain)}": d for d in rebuilt}
+    tables = {t: path for t, path in (last.tables if last else {}).items() if t not in own}
+    lake = versions.draft(tables)
+    counts = write_silver(lake, grain, groups, dimension)
+    failed = {d: n for d, n in counts.items() if isinstance(n, Exception)}
+    if failed:
+        raise RuntimeError(f"silver build failed for {', '.join(failed)}") from next(iter(failed.values()))
+    tables |= {t: lake.silver_path(d, grain) for t, d in own.items()}
+    rows = (last.rows if last else {}) | {t: counts[d] for t, d in own.items()}
+    return versions.publish(tables, rows, last.inputs if last else {}, last.number if last else 0)
 
 
 def all_table_paths(lake: Lake) -> list[tuple[str, str, str]]:

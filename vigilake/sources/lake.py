@@ -156,17 +156,22 @@ class Lake:
 
     def count_tables(self, paths: dict[str, str]) -> dict[str, int]:
         """Row counts of many committed tables in one job (rows grouped by file directory)."""
+        return {name: rows for name, (rows, _) in self.summed_tables(paths, "_row").items()}
+
+    def summed_tables(self, paths: dict[str, str], column: str) -> dict[str, tuple[int, int | None]]:
+        """Row counts of many committed tables and the sums of their ``column``, in one job. The sum
+        is None where a table has no such column or nothing to sum."""
         names = {"/".join(p.rstrip("/").rsplit("/", 2)[-2:]): n for n, p in paths.items()}
-        counts = dict.fromkeys(paths, 0)
+        found = dict.fromkeys(paths, (0, None))
         if not paths:
-            return counts
-        # A fixed one-column schema: no inference (empty tables have no footer to read) and
-        # no data columns decoded; only file metadata is used.
-        files = self.spark.read.schema("_row string").parquet(*paths.values()).select(
-            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)/[^/]+$", 1).alias("_dir"))
-        for row in files.groupBy("_dir").count().collect():
-            counts[names[row["_dir"]]] = int(row["count"])
-        return counts
+            return found
+        # A fixed one-column schema: no inference (empty tables have no footer to read) and no
+        # other column decoded.
+        files = self.spark.read.schema(f"{column} bigint").parquet(*paths.values()).select(
+            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)/[^/]+$", 1).alias("_dir"), column)
+        for row in files.groupBy("_dir").agg(F.count(F.lit(1)).alias("rows"), F.sum(column).alias("sum")).collect():
+            found[names[row["_dir"]]] = (row["rows"], row["sum"])
+        return found
 
     # writes ------------------------------------------------------------------------------
     def replace(self, df: DataFrame, target: str) -> int:

@@ -69,6 +69,48 @@ class MonthlyBronzeStream:
         return self.lake.spark.read.schema(schema).parquet(f"{self.root}/*/epoch=*").select(*cols)
 
 
+class RowsWithRecords:
+    """Monthly rows with the load time and channel of their batch, from two independent streams.
+
+    A batch record may come long before or after its rows, so neither stream waits for the
+    other and no watermark gives up on a row. Each stream only appends, exactly once, to a table
+    of its own; rows and records meet when they are read. There is a record for each batch, not
+    for each row, so that join moves little.
+    """
+
+    RECORD_SCHEMA = T.StructType().add(spec.BATCH, "long").add("carregado_em", "timestamp").add("origem", "string")
+
+    def __init__(self, lake: Lake):
+        self.lake, self.rows = lake, MonthlyBronzeStream(lake, "rows_with_records")
+        self.root, self.checkpoint = f"{lake.root}/bronze_stream/records", f"{lake.root}/_checkpoints/batch_records"
+
+    def _write_epoch(self, records: DataFrame, epoch_id: int) -> None:
+        staged = self.lake._scratch("staging")
+        records.select(*self.RECORD_SCHEMA.names).write.mode("errorifexists").parquet(staged)
+        self.lake._swap_in(staged, f"{self.root}/epoch={epoch_id}")
+
+    def run(self, rows: DataFrame | None = None, records: DataFrame | None = None) -> None:
+        """Take in what is available on either stream, then stop; restartable from the checkpoints."""
+        if rows is not None:
+            self.rows.run(rows)
+        if records is not None:
+            _run(records.writeStream.foreachBatch(self._write_epoch).option("checkpointLocation", self.checkpoint)
+                 .trigger(availableNow=True).start())
+
+    def read(self) -> DataFrame:
+        """All rows so far; those whose record is still missing have no load time and channel."""
+        if not self.lake.exists(self.root):
+            records = self.lake.spark.createDataFrame([], self.RECORD_SCHEMA)
+        else:
+            records = self.lake.spark.read.schema(self.RECORD_SCHEMA).parquet(f"{self.root}/epoch=*")
+        return self.rows.read().join(records.select(*self.RECORD_SCHEMA.names), spec.BATCH, "left").select(
+            *(c for c in self.rows.read().columns), "carregado_em", "origem")
+
+    def missing(self) -> DataFrame:
+        """Rows that wait for the record of their batch, counted per batch and disease."""
+        return self.read().where(F.col("carregado_em").isNull()).groupBy(spec.BATCH, spec.DISEASE_COL).agg(F.count(F.lit(1)).alias("linhas"))
+
+
 class GoldStream:
     """A streaming aggregation maintained as a gold table.
 
@@ -90,6 +132,14 @@ class GoldStream:
         self.lake.replace(out, self.target)
 
     def _merge_epoch(self, df: DataFrame, epoch_id: int) -> None:
+        df = df.persist()  # read three times below; without this the stateful stage would run as often
+        try:
+            self._merge(df)
+        finally:
+            df.unpersist()
+        self.lake.prune()
+
+    def _merge(self, df: DataFrame) -> None:
         touched = [r[0] for r in df.select(spec.DISEASE_COL).distinct().collect()]
         if not touched:
             return
