@@ -88,9 +88,11 @@ def test_manifest_keeps_repeated_rows(spark, scratch):
     assert len(found) == 6 and len({r.root for r in found}) == 1
 
 
-def test_token_counts_equal_the_library(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("most", [0, 10, 1 << 19])
+def test_token_counts_equal_the_library(spark, scratch, monkeypatch, most):
+    """With pre-tokens joined by shuffle, in both ways and by broadcast."""
     from tokenizers import Tokenizer
-    monkeypatch.setattr(token_counts, "FREQUENT", 1 / 50)  # so that some pre-tokens are joined either way
+    monkeypatch.setattr(queries.token_counts, "count_tokens", partial(token_counts.count_tokens, most=most))
     tokenizer = Tokenizer.from_str(tokenizer_file(queries.BYTE_VOCABULARY).decode())
     texts = TEXTS + [" the end of the story"] * 20 + ["word " * 300]
     rows = [(i // 2, t, None, None, 0) for i, t in enumerate(texts)]

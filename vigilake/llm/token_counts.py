@@ -29,8 +29,8 @@ from vigilake.llm.tables import first_row_id, keep, slices, text_parts
 PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: No pre-token holds a white-space character after another one, so a long text may be cut there.
 SEAM = regex.compile(r"(?<=\S)(?=\s)")
-#: Keys with more than this part of all rows are joined by broadcast; fewer than 65,536 can be.
-FREQUENT = 1 / (1 << 16)
+#: Most pre-tokens that are joined by broadcast: those that the most documents hold.
+FREQUENT = 1 << 19
 
 
 def special_tokens(tokenizer_json: bytes) -> list[str]:
@@ -79,14 +79,25 @@ def _map(found: list[dict[str, int]]) -> pa.MapArray:
                                    pa.array(chain.from_iterable(f.values() for f in found), pa.int64()))
 
 
-def count_tokens(docs: DataFrame, tokenizer_json: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _threshold(different: DataFrame, most: int) -> float:
+    """A number of documents that at most ``most`` pre-tokens reach. They are counted in steps of
+    an eighth of a doubling, so there are only some hundred sizes at any scale."""
+    step = F.floor(F.log2("documents") * 8)
+    for size, number in different.groupBy(step).count().orderBy(step.desc()).collect():
+        most -= number
+        if most < 0:
+            return 2 ** ((size + 1) / 8)
+    return 0
+
+
+def count_tokens(docs: DataFrame, tokenizer_json: bytes, key: str = "doc_id", text: str = "text", most: int = FREQUENT) -> DataFrame:
     """``key``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``docs``.
 
     Counts are those of the library without begin or end tokens; special tokens inside texts
     count as one each. Null and empty texts have none. Rows are counted one by one, also if
     they share a key or have none; other columns are ignored. Pre-tokens that are tokens
     themselves are counted where they stand. Of the others, those that very many documents hold
-    are joined by broadcast, the rest by a shuffle, so no task gets a hot one.
+    (``most`` at most) are joined by broadcast, the rest by a shuffle, so no task gets a hot one.
     """
     special = special_tokens(tokenizer_json)
     pattern = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -113,12 +124,11 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, key: str = "doc_id", te
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = T.StructType([source.schema["key"]]).add("row", "long").add("n_bytes", "long").add("single", "long").add("pieces", T.MapType(T.StringType(), T.LongType()))
-    texts = keep(source.mapInArrow(frequencies, schema), "pre-tokens")
+    texts = keep(source.mapInArrow(frequencies, schema), "pre-tokens", "zstd")
     held = texts.select("row", F.explode("pieces").alias("piece", "times"))
     different = held.groupBy("piece").agg(F.count("*").alias("documents"))
     different = keep(different.mapInArrow(lengths, "piece string, documents long, tokens long"), "pre-token-counts")
-    rows = different.agg(F.sum("documents")).first()[0] or 0
-    often = F.col("documents") > rows * FREQUENT
+    often = F.col("documents") >= _threshold(different, most)
     frequent = F.broadcast(different.where(often).select("piece", "tokens"))
     others = held.join(frequent, "piece", "left_anti").join(different.where(~often).select("piece", "tokens"), "piece")
     counts = (held.join(frequent, "piece").unionByName(others)
