@@ -13,7 +13,8 @@ Every replacement is staged: the new data is written to a private staging direct
 swapped in only after the write has committed, so a failed job leaves the previous table
 intact. Replaced versions move to ``_retired/`` under the root; ``Lake.prune`` deletes those
 that the same ``Lake`` wrote. The swap is two renames; on HDFS they are atomic per directory,
-on object stores they are copies, so concurrent readers there can briefly see no table.
+on object stores they are copies. In between, readers can find no table; those that must not
+go through the published versions of ``vigilake.sources.versions``.
 """
 
 from __future__ import annotations
