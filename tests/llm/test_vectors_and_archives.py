@@ -72,6 +72,20 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(table, vectors):
     assert hits >= 0.9 * 5 * len(range(0, len(unit), 50))
 
 
+def test_clustered_vectors_meet_few_others(spark):
+    r = np.random.default_rng(3)
+    rows = np.repeat(r.standard_normal((400, 16)), 40, 0) + 0.05 * r.standard_normal((16000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    index = hilbert_search.build_index(table, F.col("vec_id") % 50 == 0)
+    assert index.met < 0.1 and index.recall >= 0.9
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    found = {(f.query_id, f.vec_id) for f in hilbert_search.search(index).collect()}
+    cosine = unit[::50] @ unit.T
+    cosine[np.arange(len(cosine)), np.arange(0, len(unit), 50)] = -9
+    true = {(50 * i, j) for i, near in enumerate(np.argsort(-cosine, 1)[:, :5].tolist()) for j in near}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_small_and_empty_vector_tables(table):
     few = table.where("vec_id in (0, 1, 2, 9000, 9001)")
     assert hilbert_search.nearest(few, F.col("vec_id") == 0).count() == 2

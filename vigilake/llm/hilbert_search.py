@@ -2,12 +2,16 @@
 
 Each ordering projects the vectors to a few random directions, shifts the grid and sorts the
 cells along a Hilbert curve, which keeps what is near in space near in order. The order is
-cut into key ranges of equal size. A query meets the vectors of its own range and of the
-ranges beside it; the nearest of all orderings are merged and ranked by exact cosine.
+cut into key ranges of equal size, as narrow as the data allow. A query meets the vectors of
+its own range and of the ranges beside it; the nearest of all orderings are merged and ranked
+by exact cosine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +60,17 @@ def orderings(rows: np.ndarray, count: int, directions: int, bits: int, seed: in
     return np.stack(keys, 1)
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A table of numbers as an array of equally long lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def _rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as a table of numbers."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy().reshape(len(lists), -1) if len(lists) else np.empty((0, 0), "i8")
+
+
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` rows nearest to each query, ties to smaller ids: queries, ids and cosines."""
     order = np.argsort(ids, kind="stable")
@@ -71,16 +86,53 @@ def _nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
     return query_ids[at], ids[to], (queries[at] * rows[to]).sum(1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
-            count: int = 8, ranges: int = 16, directions: int = 5, bits: int = 4, least: int = 512) -> DataFrame:
-    """The ``k`` nearest other vectors, by cosine, of every vector for which ``is_query`` holds.
+class Index(NamedTuple):
+    """Vectors dealt to key ranges, and what this was measured to give on a sample of queries."""
+
+    rows: DataFrame  #: ``id``, ``vector``, ``query`` and the range in each ordering, ``ranges``
+    width: int
+    recall: float  #: share of the true neighbours that lie in the ranges a query meets
+    met: float  #: vectors that a query is compared with, over all orderings, as a share of the table
+
+
+def _windows(edges: np.ndarray, fine: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Share of all vectors in each of ``ranges`` and the ranges beside it. ``fine`` are quantiles."""
+    edges = np.concatenate([[-np.inf] * 2, edges, [np.inf] * 2])
+    low, high = np.searchsorted(fine, edges[ranges]), np.searchsorted(fine, edges[ranges + 3])
+    return (high - low + np.isinf(edges[ranges + 3])) / (len(fine) + 1)
+
+
+def fitted(fine: np.ndarray, asked: np.ndarray, found: np.ndarray, recall: float) -> tuple[list[np.ndarray], float, float]:
+    """The orderings and ranges that compare least among those that reach ``recall``.
 
-    ``count`` orderings are cut into ``ranges`` key ranges each, fewer if these would hold
-    under ``least`` vectors. These defaults find over 0.95 of the true neighbours even of
-    vectors without any structure; clustered ones allow more ranges. Returns ``query_id``,
-    ``rank`` (from 1), the neighbour's key and ``score``, ties to smaller keys. A vector that
-    is null, zero or holds a null or non-finite component takes no part, nor one without a key;
-    rows with equal keys aren't neighbours of each other.
+    ``fine`` holds each ordering's quantiles (one row each), ``asked`` the keys of sampled
+    queries and ``found`` those of a true neighbour of each. Returns where the ranges of each
+    ordering in use begin, the recall and the share of vectors met. If no choice reaches
+    ``recall``, the one with the highest is taken.
+    """
+    choices, step = [], 1
+    while (fine.shape[1] + 1) // step >= 4:
+        cuts = [np.unique(row[step - 1::step]) for row in fine]
+        hit, met = np.zeros(len(asked), bool), 0.0
+        for i, edges in enumerate(cuts):
+            own, other = (np.searchsorted(edges, keys[:, i], "right") for keys in (asked, found))
+            hit |= abs(own - other) <= 1
+            met += _windows(edges, fine[i], own).mean()
+            choices.append((min(hit.mean(), recall), -met, hit.mean(), cuts[:i + 1]))
+        step *= 2
+    _, met, reached, cuts = max(choices, key=lambda c: c[:2])
+    return cuts, float(reached), float(-met)
+
+
+def build_index(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding", recall: float = 0.96,
+                count: int = 8, directions: int = 5, bits: int = 8, least: int = 64, most: int = 4096, sample: int = 512) -> Index:
+    """Order all vectors along Hilbert curves and cut the orders into ranges that suit the data.
+
+    For up to ``sample`` of the queries the true neighbours are found by comparing them with
+    every vector. The index then takes the ranges, and as many of the ``count`` orderings, that
+    reach ``recall`` on them with the fewest comparisons: clustered vectors get many narrow
+    ranges, vectors without structure few wide ones. A range holds ``least`` vectors or more,
+    and an ordering has ``most`` ranges at most.
     """
     own = vectors.where(usable(vector) & F.col(key).isNotNull())
     own = own.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
@@ -88,20 +140,60 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
 
     @F.arrow_udf("array<long>")
     def keys(batch: pa.Array) -> pa.Array:
-        places = orderings(widened(matrix(batch), width), count, directions, bits)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(places) + 1) * count, pa.int32()), pa.array(places.ravel()))
+        return _lists(orderings(widened(matrix(batch), width), count, directions, bits))
 
     own = keep(own.withColumn("keys", keys("vector")), "orderings")
-    ranges = max(1, min(ranges, total // least))
-    one = own.select("id", "query", *(F.col("keys")[i].alias(f"k{i}") for i in range(count)))
-    cuts = one.approxQuantile([f"k{i}" for i in range(count)], [i / ranges for i in range(1, ranges)], 0.002) if ranges > 1 and total else [[]] * count
-    cuts = F.array(*(F.array(*map(F.lit, c)).cast("array<double>") for c in cuts))
-    placed = own.select("id", "query", "vector", F.posexplode("keys").alias("ordering", "place"))
-    placed = placed.withColumn("range", F.size(F.filter(F.get(cuts, F.col("ordering")), lambda c: c <= F.col("place"))))
+    asked = own.where("query").orderBy(F.xxhash64("id"), "id").limit(sample).select("id", "vector", "keys").toArrow()
+    finest = min(most, 1 << max(0, (total // least).bit_length() - 1))
+    if finest < 4 or not len(asked):
+        return Index(own.select("id", "vector", "query", F.array(F.lit(0)).alias("ranges")), width or 0, 1.0, 1.0)
+
+    queries, query_ids = widened(matrix(asked["vector"].combine_chunks()), width), asked["id"].to_numpy()
+
+    def true_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            query, near, score = _nearest(queries, query_ids, widened(matrix(batch["vector"]), width), ids, k)
+            order = np.argsort(ids, kind="stable")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query), pa.array(score), batch["keys"].take(pa.array(order[np.searchsorted(ids[order], near)]))], ["query_id", "score", "keys"])
+
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "keys")
+    near = own.select("id", "vector", "keys").mapInArrow(true_neighbours, "query_id long, score double, keys array<long>")
+    near = near.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "keys").toArrow()
+    if not len(near):
+        return Index(own.select("id", "vector", "query", F.array(F.lit(0)).alias("ranges")), width, 1.0, 1.0)
+
+    one = own.select(*(F.col("keys")[i].alias(f"k{i}") for i in range(count)))
+    fine = np.array(one.approxQuantile(one.columns, [i / finest for i in range(1, finest)], 1 / (4 * finest)))
+    places = {i: row for i, row in zip(query_ids.tolist(), _rows(asked["keys"]))}
+    cuts, reached, met = fitted(fine, np.array([places[q] for q in near["query_id"].to_pylist()]), _rows(near["keys"]), recall)
+
+    @F.arrow_udf("array<long>")
+    def ranges(batch: pa.Array) -> pa.Array:
+        places = _rows(batch)
+        return _lists(np.stack([np.searchsorted(edges, places[:, i], "right") for i, edges in enumerate(cuts)], 1))
+
+    return Index(own.select("id", "vector", "query", ranges("keys").alias("ranges")), width, reached, met)
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """The ``k`` nearest other vectors, by cosine, of every vector for which ``is_query`` holds.
+
+    Returns ``query_id``, ``rank`` (from 1), the neighbour's key and ``score``, ties to smaller
+    keys. A vector that is null, zero or holds a null or non-finite component takes no part, nor
+    one without a key; rows with equal keys aren't neighbours of each other.
+    """
+    return search(build_index(vectors, is_query, k, key, vector), k, key)
+
+
+def search(index: Index, k: int = 5, key: str = "vec_id") -> DataFrame:
+    """The ``k`` nearest vectors that each query of an index meets, as :func:`nearest` returns them."""
+    width = index.width
+    placed = index.rows.select("id", "query", "vector", F.posexplode("ranges").alias("ordering", "range"))
 
     # A range is compared in blocks: its vectors and the queries that come to it are both split.
-    near = F.filter(F.array(*(F.col("range") + i for i in (-1, 0, 1))), lambda r: (r >= 0) & (r < ranges))
-    coming = placed.where("query").withColumn("range", F.explode(near))
+    coming = placed.where("query").withColumn("range", F.explode(F.array(*(F.col("range") + i for i in (-1, 0, 1)))))
     blocks = (placed.groupBy("ordering", "range").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
               .join(coming.groupBy("ordering", "range").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks")), ["ordering", "range"]))
     blocks = F.broadcast(blocks)  # one row for each ordering and range
