@@ -26,7 +26,9 @@ def table(spark, vectors):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, id string")
 
 
-def test_near_duplicates_equal_brute_force(table, vectors):
+@pytest.mark.parametrize("block", [1024, 50])
+def test_near_duplicates_equal_brute_force(table, vectors, block, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", block)  # the smaller one splits the group of near copies
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     ids = np.arange(len(unit))
     near = (unit @ unit.T >= 0.93) & (ids[:, None] % 2 == ids % 2) & (ids[:, None] != ids)

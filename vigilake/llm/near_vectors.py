@@ -21,6 +21,8 @@ from vigilake.llm.vectors import matrix, usable, widened
 
 #: Vectors on each side of a comparison: a larger bucket is compared in blocks.
 BLOCK = 1024
+#: Rows of shared buckets compared in one call, on average.
+CELL = 4096
 #: Share of the pairs just at the least cosine that may meet in no table.
 MISSED = 3e-4
 LEAST_TABLES = 10
@@ -85,25 +87,40 @@ def _groups(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
+def _met_before(codes: np.ndarray, left: np.ndarray, right: np.ndarray, bucket: int) -> np.ndarray:
+    """Whether rows of two blocks also share a bucket with a smaller number."""
+    row, place = np.nonzero(codes < bucket)
+    _, value, count = np.unique(codes[row, place], return_inverse=True, return_counts=True)
+    number = np.cumsum(count > 1) - 1  # only buckets of several rows matter
+    row, value = row[count[value] > 1], number[value[count[value] > 1]]
+    met = np.zeros((len(left), len(right)), bool)
+    for start in range(0, number[-1] + 1 if len(number) else 0, BLOCK):
+        some = (value >= start) & (value < start + BLOCK)
+        inside = np.zeros((len(codes), BLOCK), "f4")
+        inside[row[some], value[some] - start] = 1
+        inside = inside[:, :value[some].max() - start + 1]
+        met |= inside[left] @ inside[right].T > 0
+    return met
+
+
 def compare(ids: np.ndarray, rows: np.ndarray, codes: np.ndarray, left: np.ndarray, right: np.ndarray, bucket: int,
-            least: float, tables: int) -> tuple[np.ndarray, np.ndarray]:
+            least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links between two blocks of a bucket (the same block twice is one block with itself).
 
     Returns for each row the number of links that no earlier bucket has, so that a sum over
     all buckets counts each once, and the smallest id that it reaches inside the blocks.
     """
-    linked = np.zeros((len(ids), len(ids)), bool)
+    counts = np.zeros(len(ids), "i8")
     near = (rows[left] @ rows[right].T >= least) & (ids[left][:, None] != ids[right])
+    if not near.any():
+        return counts, ids
+    linked = np.zeros((len(ids), len(ids)), bool)
     linked[np.ix_(left, right)] = near
     linked |= linked.T
-    a, b = np.nonzero(np.triu(linked))
-    codes = codes.reshape(len(ids), tables, -1)
-    for table in range(tables):
-        for place in range(codes.shape[2]):
-            own = codes[a, table, place]
-            new = (own >= bucket) | (codes[b, table] != own[:, None]).all(1)
-            a, b = a[new], b[new]
-    return np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids)), _groups(linked, ids)
+    new = linked[np.ix_(left, right)] & ~_met_before(codes, left, right, bucket)
+    counts[left] = new.sum(1)
+    counts[right] = new.sum(0)
+    return counts, _groups(linked, ids)
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding",
@@ -138,18 +155,26 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, key: str = "vec_id"
     shared = shared.select("label", "bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     met = places.join(shared, ["label", "bucket"]).withColumn("own", F.pmod(F.xxhash64("row"), "blocks"))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("row", "label", "bucket", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-
-    def links(group: pa.Table) -> pa.Table:
-        ids, block = group["id"].to_numpy(), group["own"].to_numpy()
-        codes = group["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        x, y = group["x"][0].as_py(), group["y"][0].as_py()
-        counts, least_id = compare(ids, widened(matrix(group["vector"].combine_chunks()), width), codes, np.flatnonzero(block == x),
-                                   np.flatnonzero(block == y), group["bucket"][0].as_py(), least, tables)
-        some = (least_id != ids) | (counts > 0)
-        return pa.table({"id": ids[some], "links": counts[some], "least": least_id[some]})
-
-    found = met.join(own.select("row", "id", "vector", "codes"), "row").groupBy("label", "bucket", "x", "y")
+    met = keep(met.select("row", "label", "bucket", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")), "shared-buckets")
+
+    def links(cell: pa.Table) -> pa.Table:
+        ids, own, *parts = (cell[c].to_numpy() for c in ("id", "own", "y", "x", "bucket"))
+        parts.append(cell["label"].combine_chunks().dictionary_encode().indices.to_numpy())
+        rows = widened(matrix(cell["vector"].combine_chunks()), width)
+        codes = cell["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        order = np.lexsort(parts)
+        ends = np.flatnonzero(np.any([np.diff(p[order]) != 0 for p in parts], 0)) + 1
+        found = []
+        for at in np.split(order, ends):
+            y, x, bucket = (p[at[0]] for p in parts[:3])
+            counts, least_id = compare(ids[at], rows[at], codes[at], np.flatnonzero(own[at] == x), np.flatnonzero(own[at] == y), bucket, least)
+            some = (least_id != ids[at]) | (counts > 0)
+            found.append((ids[at][some], counts[some], least_id[some]))
+        return pa.table(dict(zip(("id", "links", "least"), map(np.concatenate, zip(*found)))))
+
+    # Most buckets hold a few vectors only, so one call compares many of them.
+    cell = F.pmod(F.xxhash64("label", "bucket", "x", "y"), F.lit(met.count() // CELL + 1))
+    found = met.join(own.select("row", "id", "vector", "codes"), "row").groupBy(cell.alias("cell"))
     found = keep(found.applyInArrow(links, "id long, links long, least long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = components(found, "id", "least")
