@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.llm.tables import slices
+from vigilake.llm.tables import return_memory, slices
 
 #: N-gram lengths in bytes, and the number of hashed n-grams that a model holds.
 ORDERS, FEATURES = (3, 4), 1 << 15
@@ -91,6 +91,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
         for name, counts in sums.items():
             seen = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(counts[seen])], ["language", "feature", "n"])
+        return_memory()
 
     known = docs.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
     counts = known.mapInArrow(count, "language string, feature long, n long")
@@ -107,11 +108,13 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<language: string, score: double, mixture: map<string, double>>")
-    def identify(texts: pa.Array) -> pa.Array:
-        mixtures = [shared.value.mixture(t.as_py()) for t in texts]
-        best = [max(m.items(), key=lambda x: x[1], default=(UNKNOWN, 0.0)) for m in mixtures]
-        return pa.StructArray.from_arrays(
-            [pa.array([b[0] for b in best], pa.string()), pa.array([min(1.0, b[1]) for b in best], pa.float64()),
-             pa.array([list(m.items()) for m in mixtures], pa.map_(pa.string(), pa.float64()))], ["language", "score", "mixture"])
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            mixtures = [shared.value.mixture(t.as_py()) for t in texts]
+            best = [max(m.items(), key=lambda x: x[1], default=(UNKNOWN, 0.0)) for m in mixtures]
+            yield pa.StructArray.from_arrays(
+                [pa.array([b[0] for b in best], pa.string()), pa.array([min(1.0, b[1]) for b in best], pa.float64()),
+                 pa.array([list(m.items()) for m in mixtures], pa.map_(pa.string(), pa.float64()))], ["language", "score", "mixture"])
+        return_memory()
 
     return identify(F.col(text))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm.components import components
-from vigilake.llm.tables import keep, slices
+from vigilake.llm.tables import keep, return_memory, slices
 from vigilake.sources.broadcast import bounded_broadcast
 
 #: Cells in which documents with an n-gram are counted; their number doesn't grow with the corpus.
@@ -90,6 +90,7 @@ def _counts(docs: DataFrame, words: int) -> np.ndarray:
                 total += np.bincount(_cell(np.concatenate(ngram_sets(part["text"], words))), minlength=CELLS)
         rows = [row.tobytes() for row in total.reshape(-1, PER_ROW)]
         yield pa.RecordBatch.from_pydict({"row": list(range(len(rows))), "task": [TaskContext.get().partitionId()] * len(rows), "counts": rows})
+        return_memory()
 
     def add(group: pa.Table) -> pa.Table:
         total = np.sum([np.frombuffer(c.as_py(), "<i8") for c in group["counts"]], 0)
@@ -118,6 +119,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part["id"], pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))], ["id", "n", "mark", "prefix"])
+        return_memory()
 
     return docs.mapInArrow(rarest, "id long, n long, mark binary, prefix array<long>")
 
@@ -134,6 +136,7 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([p.tobytes() for p in parts], pa.binary())],
                     ["id", "grams", "parts"])
+        return_memory()
 
     return keep(docs.join(bounded_broadcast(ids), "id", "left_semi").mapInArrow(grams, "id long, grams binary, parts binary"), "ngram-sets")
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.llm.tables import keep, slices
+from vigilake.llm.tables import keep, return_memory, slices
 from vigilake.llm.token_files import id_bits, unpack
 from vigilake.llm.token_files import pack as packed
 from vigilake.llm.word_tokens import word_tokens
@@ -137,6 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity:
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
                     [key, "piece", "start", "length", "ids", "task", "nth"])
         words.clear()  # the process may go on with other work
+        return_memory()
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
         cut, f"`{key}` long, piece int, start long, length long, ids binary, task long, nth long")

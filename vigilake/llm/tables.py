@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterator
@@ -35,6 +36,17 @@ def keep(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def return_memory() -> None:
+    """Return to the system what a task has freed.
+
+    Python processes outlive their tasks, and the C library keeps freed memory for them, which
+    adds up over the steps of a long job. Does nothing where the C library has no such call.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def first_row_id() -> int:
     """Number of this task's first row; counting on from it tells all rows of a table apart."""
     return TaskContext.get().partitionId() << 33
