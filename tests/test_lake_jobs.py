@@ -144,6 +144,17 @@ def test_rebalanced_writes_hold_the_same_rows(spark, src):
     assert sorted(map(tuple, ra)) == sorted(map(tuple, rb))
 
 
+def test_rows_are_counted_per_file_before_paths_are_taken_apart(spark):
+    lake = Lake.fresh(spark)
+    paths = {"a": lake.gold_path("a"), "b": lake.gold_path("b")}
+    lake.replace(spark.range(0, 1000, 1, 3), paths["a"])
+    lake.replace(spark.range(0, 10, 1, 2), paths["b"])
+    per_file = lake._file_totals(list(paths.values()), "id")
+    assert sorted(r["rows"] for r in per_file.collect()) == [5, 5, 333, 333, 334]
+    assert "regexp" not in per_file._jdf.queryExecution().optimizedPlan().toString()
+    assert lake.count_tables(paths) == {"a": 1000, "b": 10}
+
+
 def test_count_tables_with_only_empty_tables(spark):
     lake = Lake.fresh(spark)
     lake.empty_partition(lake.silver_path("colera", "anual"))
