@@ -9,7 +9,7 @@ from vigilake.plans import bronze as bronze_jobs
 from vigilake.plans import layers, verified_batches
 from vigilake.plans.incremental import BatchAppender, merge_batches, read_merged
 from vigilake.sources import extracts
-from vigilake.sources.lake import Lake
+from vigilake.sources.lake import OPEN_FILES, Lake, open_files
 
 
 @pytest.fixture()
@@ -53,6 +53,15 @@ def test_resume_and_status(spark, src):
     assert all(s == "OK" for _, s, _ in bronze_jobs.status_report(lake))
 
 
+def test_tables_are_summed_with_their_rows(spark):
+    lake = Lake.fresh(spark)
+    paths = {"a": lake.silver_path("dengue", "anual"), "b": lake.gold_path("b"), "c": lake.gold_path("c")}
+    lake.replace(spark.range(0, 100, 1, 4), paths["a"])
+    lake.replace(spark.range(3).select(F.lit(None).cast("long").alias("id")), paths["b"])
+    lake.replace(spark.range(0), paths["c"])
+    assert lake.summed_tables(paths, "id") == {"a": (100, 4950), "b": (3, None), "c": (0, None)}
+
+
 def test_unknown_stage_is_rejected_before_writing(spark, src):
     lake = Lake.fresh(spark)
     with pytest.raises(ValueError):
@@ -134,7 +143,7 @@ def test_strict_silver_reports_failures(spark, src):
 
 
 def test_rebalanced_writes_hold_the_same_rows(spark, src):
-    plain, balanced = Lake.fresh(spark, rebalance_writes=False), Lake.fresh(spark)
+    plain, balanced = Lake.fresh(spark, rebalance_writes=False), Lake.fresh(spark, rebalance_writes=True)
     a = bronze_jobs.load_monthly(plain, extracts.monthly(spark, src))
     b = bronze_jobs.load_monthly(balanced, extracts.monthly(spark, src))
     assert a == b
@@ -144,6 +153,33 @@ def test_rebalanced_writes_hold_the_same_rows(spark, src):
     assert sorted(map(tuple, ra)) == sorted(map(tuple, rb))
 
 
+def _files(lake, path):
+    return lake.read(path).select("_metadata.file_name").distinct().count()
+
+
+def test_fan_out_writes_do_not_move_rows_between_tasks(spark):
+    lake = Lake.fresh(spark)
+    targets = {"a": lake.gold_path("a"), "b": lake.gold_path("b")}
+    rows = spark.range(0, 3000, 1, 3).withColumn("k", F.when(F.col("id") % 2 == 0, "a").otherwise("b"))
+    assert lake.replace_fanout(rows, "k", targets) == {"a": 1500, "b": 1500}
+    assert [_files(lake, t) for t in targets.values()] == [3, 3]
+
+
+def test_silver_writes_do_not_move_rows_between_tasks(spark):
+    lake = Lake.fresh(spark)
+    rows = spark.range(0, 3000, 1, 3).withColumn("doenca", F.lit("dengue"))
+    assert lake.replace_partitions(rows, "mensal", ["dengue"]) == {"dengue": 3000}
+    assert _files(lake, lake.silver_path("dengue", "mensal")) == 3
+
+
+def test_open_files_setting_ends_with_the_write(spark):
+    before = spark.conf.get(OPEN_FILES, None)
+    with pytest.raises(ValueError), open_files(spark, 11):
+        assert spark.conf.get(OPEN_FILES) == "11"
+        raise ValueError
+    assert spark.conf.get(OPEN_FILES, None) == before
+
+
 def test_rows_are_counted_per_file_before_paths_are_taken_apart(spark):
     lake = Lake.fresh(spark)
     paths = {"a": lake.gold_path("a"), "b": lake.gold_path("b")}

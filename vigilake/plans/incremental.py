@@ -127,7 +127,7 @@ def merge_batches(lake: Lake, target: str, bronze_rows: DataFrame) -> dict[str,
     current = lake.read_partitioned(target, MERGED_SCHEMA).where(F.col(spec.DISEASE_COL).isin(*touched))
     combined = current.select(*MERGE_KEY, "casos_mes", spec.BATCH).withColumn("_novo", F.lit(0)).unionByName(
         staged_rows.withColumn("_novo", F.lit(1)))
-    written = lake.replace_partitions_at(pick_latest(combined).select(*MONTHLY_BRONZE_COLUMNS), target, touched)
+    written = lake.replace_partitions_at(pick_latest(combined).select(*MONTHLY_BRONZE_COLUMNS), target, touched, rebalance=True)
     lake._delete_own(staged)
     return written
 
