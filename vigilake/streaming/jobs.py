@@ -16,7 +16,7 @@ from vigilake import spec
 from vigilake.functions.cleaning import bronze_rule, clean_dimension
 from vigilake.operators import gold, silver
 from vigilake.sources import extracts
-from vigilake.sources.lake import Lake
+from vigilake.sources.lake import Lake, open_files
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -46,7 +46,8 @@ class MonthlyBronzeStream:
     def _write_epoch(self, df: DataFrame, epoch_id: int) -> None:
         rows = bronze_rule(df, "mensal").withColumn("_tabela", F.concat(F.col(spec.DISEASE_COL), F.lit("_mensal")))
         staged = self.lake._scratch("staging")
-        rows.write.mode("errorifexists").partitionBy("_tabela").parquet(staged)
+        with open_files(df.sparkSession, len(spec.DISEASES)):
+            rows.write.mode("errorifexists").partitionBy("_tabela").parquet(staged)
         fs, staged_p = self.lake._fs(staged)
         for status in fs.listStatus(staged_p):
             name = status.getPath().getName()
@@ -146,7 +147,7 @@ class GoldStream:
         current = self.lake.read_partitioned(self.target, self.schema).where(F.col(spec.DISEASE_COL).isin(*touched))
         cond = [current[k].eqNullSafe(df[k]) for k in self.keys]
         kept = current.join(df, cond, "left_anti")
-        self.lake.replace_partitions_at(kept.unionByName(df.select(*self.schema.names)), self.target, touched)
+        self.lake.replace_partitions_at(kept.unionByName(df.select(*self.schema.names)), self.target, touched, rebalance=True)
 
     def run(self, aggregated: DataFrame) -> None:
         mode, sink = ("update", self._merge_epoch) if self.keys else ("complete", self._replace_epoch)
