@@ -1,5 +1,6 @@
 """Plan shape: the year range reaches the scan, the dimension is broadcast, no Python rows."""
 
+from vigilake.operators import quality
 from vigilake.plans import derived
 
 
@@ -43,3 +44,12 @@ def test_reports_plan_without_pair_joins_or_row_udfs(spark, data_dir):
         plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert bad not in plan, (name, bad)
+
+
+def test_repeated_rows_are_counted_after_the_shuffle_only(spark):
+    rows = [("dengue", "350000", "2020", "01", "residencia", c, 1) for c in (0.0, -0.0, float("nan"), float("nan"), None, None, 2.0)]
+    df = spark.createDataFrame(rows, "doenca string, codigo_municipio string, ano string, mes string, tipo_municipio string, casos_mes double, id_lote long")
+    found = quality.monthly_exact_duplicates(df)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert [r["copias"] for r in found.collect()] == [2, 2, 2]

@@ -82,9 +82,11 @@ def duplicate_dimension_codes(dimension: DataFrame) -> DataFrame:
 
 def monthly_exact_duplicates(monthly_source: DataFrame) -> DataFrame:
     """Rows identical in all seven columns (NULL = NULL, NaN = NaN), with their count."""
-    cols = [spec.DISEASE_COL, spec.CODE, spec.YEAR, spec.MONTH, spec.KIND, "casos_mes", spec.BATCH]
-    return (monthly_source.groupBy(*cols).agg(F.count(F.lit(1)).alias("copias"))
-            .where(F.col("copias") >= 2))
+    keys = [spec.DISEASE_COL, spec.CODE, spec.YEAR, spec.MONTH, spec.KIND]
+    # Nearly all rows differ, so counting them before the shuffle would hold, and spill, almost
+    # every row of a task without reducing anything. They are counted once, where copies meet.
+    return (monthly_source.repartition(*keys, spec.BATCH).groupBy(*keys, "casos_mes", spec.BATCH)
+            .agg(F.count(F.lit(1)).alias("copias")).where(F.col("copias") >= 2))
 
 
 def _raw_cases(c: Column) -> Column:
