@@ -80,6 +80,33 @@ def test_gold_refuses_missing_silver(spark, src):
     assert lake.read(lake.gold_path("casos_mensais")).count() == before
 
 
+def test_gold_refresh_reads_annual_totals_from_few_files(spark, src):
+    lake = Lake.fresh(spark)
+    layers.refresh_layers(lake, spark, src, "all")
+    partitions, context = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    context.setJobGroup("gold-refresh", "gold refresh")
+    try:
+        assert all(status == "ok" for _, status, _ in layers.refresh_gold(lake))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("gold-refresh") for s in tracker.getJobInfo(j).stageIds}
+    tasks = [info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) < 300
+
+
+def test_unreadable_annual_silver_leaves_annual_gold_and_builds_monthly(spark, src):
+    lake = Lake.fresh(spark)
+    layers.refresh_layers(lake, spark, src, "all")
+    before = lake.read(lake.gold_path("casos_por_municipio")).count()
+    lake.replace(spark.createDataFrame([("x",)], "casos_ano string"), lake.silver_path("dengue", "anual"))
+    report = {t: s for t, s, _ in layers.refresh_gold(lake)}
+    assert [t for t, s in report.items() if s == "ok"] == ["casos_mensais"] and len(report) == 4
+    assert lake.read(lake.gold_path("casos_por_municipio")).count() == before
+
+
 def test_second_refresh_gives_identical_tables(spark, src):
     lake = Lake.fresh(spark)
     first = layers.refresh_layers(lake, spark, src, "all")
