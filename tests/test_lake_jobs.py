@@ -1,5 +1,7 @@
 """Lake semantics: staged replacement, resume and status, stages, batch appends, merges."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from vigilake.plans import bronze as bronze_jobs
 from vigilake.plans import layers, verified_batches
 from vigilake.plans.incremental import BatchAppender, merge_batches, read_merged
 from vigilake.sources import extracts
-from vigilake.sources.lake import OPEN_FILES, Lake, open_files
+from vigilake.sources.lake import OPEN_FILES, Lake, open_files, side_by_side
 
 
 @pytest.fixture()
@@ -295,3 +297,27 @@ def test_silver_and_gold_refresh_leave_bronze_files_unchanged(spark, src):
     for stage in ("silver", "gold"):
         assert all(status == "ok" for _, _, status, _ in layers.refresh_layers(lake, spark, src, stage))
     assert files() == before
+
+
+def test_jobs_run_side_by_side_and_end_before_an_error(spark):
+    before, met, ended = spark.conf.get(OPEN_FILES, None), Barrier(2, timeout=60), []
+
+    def job(n):
+        met.wait()  # passes only while the other job runs too
+        with open_files(spark, n):
+            ended.append((spark.range(n).count(), spark.conf.get(OPEN_FILES)))
+        return n
+
+    assert side_by_side(spark, lambda: job(2), lambda: job(3)) == [2, 3]
+    assert sorted(ended) == [(2, "11"), (3, "11")] and spark.conf.get(OPEN_FILES, None) == before
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 // 0, lambda: ended.append(spark.range(4).count()))
+    assert ended[-1] == 4
+
+
+def test_refreshes_load_monthly_and_annual_tables_at_the_same_time(spark, src, monkeypatch):
+    met = Barrier(2, timeout=60)
+    for name in ("load_monthly", "load_annual"):
+        load = getattr(bronze_jobs, name)
+        monkeypatch.setattr(bronze_jobs, name, lambda *args, load=load: (met.wait(), load(*args))[1])
+    assert len(bronze_jobs.full_load(Lake.fresh(spark), spark, src)) == 23

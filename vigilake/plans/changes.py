@@ -9,12 +9,14 @@ step, when the new version is published.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake import spec
 from vigilake.plans import bronze, layers
+from vigilake.sources.lake import side_by_side
 from vigilake.sources.versions import Version, Versions
 
 #: Case column of every table that has one, by layer and grain or gold table.
@@ -79,21 +81,27 @@ def refresh_changed(versions: Versions, sources: Sources) -> tuple[Version, set[
     lake = versions.draft({t: path for t, path in (last.tables if last else {}).items() if t not in rebuilt})
     rows = dict(last.rows) if last else {}
 
-    if spec.BRONZE_DIMENSION_TABLE in changed:
-        rows |= {f"bronze/{t}": n for t, n in bronze.load_municipalities(lake, sources.dimension).items()}
     by_grain = {g: [d for d in spec.DISEASES if spec.bronze_table_name(d, g) in changed] for g in spec.GRAINS}
-    rows |= {f"bronze/{t}": n for t, n in bronze.load_annual(lake, sources.annual, by_grain["anual"]).items()}
+    loads = [lambda: bronze.load_annual(lake, sources.annual, by_grain["anual"])]
     if by_grain["mensal"]:
-        rows |= {f"bronze/{t}": n for t, n in bronze.load_monthly(lake, sources.monthly, by_grain["mensal"]).items()}
+        loads.insert(0, lambda: bronze.load_monthly(lake, sources.monthly, by_grain["mensal"]))
+    if spec.BRONZE_DIMENSION_TABLE in changed:
+        loads.append(lambda: bronze.load_municipalities(lake, sources.dimension))
+    for loaded in side_by_side(lake.spark, *loads):
+        rows |= {f"bronze/{t}": n for t, n in loaded.items()}
 
     dimension = lake.read(lake.bronze_path(spec.BRONZE_DIMENSION_TABLE))
-    for grain in spec.GRAINS:
+
+    def build_silver(grain: str) -> dict[str, object]:
         diseases = [d for d in spec.DISEASES if f"silver/{spec.bronze_table_name(d, grain)}" in rebuilt]
         frames = [([d], lake.read(lake.bronze_path(spec.bronze_table_name(d, grain)))) for d in diseases]
-        for d, n in layers.write_silver(lake, grain, frames, dimension).items():
+        return {f"silver/{spec.bronze_table_name(d, grain)}": n for d, n in layers.write_silver(lake, grain, frames, dimension).items()}
+
+    for written in side_by_side(lake.spark, *(partial(build_silver, g) for g in spec.GRAINS)):
+        for table, n in written.items():
             if isinstance(n, Exception):
                 raise n
-            rows[f"silver/{spec.bronze_table_name(d, grain)}"] = n
+            rows[table] = n
     gold = [t for t in spec.GOLD_TABLES if f"gold/{t}" in rebuilt]
     for table, status, n in layers.refresh_gold(lake, tables=gold) if gold else []:
         if status != "ok":
