@@ -120,3 +120,11 @@ def test_failed_rebuild_keeps_the_published_disease(spark, src):
     assert before and rows(versions.lake().read_silver("anual")) == before
     layers.publish_silver(versions, "anual", [(["malaria"], frame.limit(0))], dimension)  # an empty result replaces the rows too
     assert versions.lake().read_silver("anual").isEmpty()
+
+
+def test_silver_tables_of_one_refresh_are_read_together(refreshed):
+    versions, _, old, new, _ = refreshed
+    for version in (old, new):
+        plan = versions.lake(version).read_silver("mensal")._jdf.queryExecution().executedPlan().toString()
+        folders = {path.rsplit("/", 1)[0] for t, path in version.tables.items() if t.startswith("silver/") and t.endswith("_mensal")}
+        assert plan.count("FileScan parquet") == len(folders) < len(spec.DISEASES)

@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigilake import spec
 from vigilake.sources.lake import SILVER_SCHEMAS, Lake
@@ -49,10 +48,17 @@ class VersionLake(Lake):
         return self.shared.get(f"gold/{table}") or super().gold_path(table)
 
     def read_silver(self, grain: str) -> DataFrame:
-        """All diseases that have a table; a filter on the disease skips the tables of the others."""
-        schema = SILVER_SCHEMAS[grain]
-        frames = [self.spark.read.schema(schema).parquet(path).withColumn(spec.DISEASE_COL, F.lit(d))
-                  for d in spec.DISEASES if self.is_committed(path := self.silver_path(d, grain))]
+        """All diseases that have a table; a filter on the disease skips the tables of the others.
+
+        Tables of one folder are read together: read one by one, they would be cut into so many
+        small tasks that totals hardly shrink before they are shuffled.
+        """
+        schema, folders = SILVER_SCHEMAS[grain], {}
+        for path in (self.silver_path(d, grain) for d in spec.DISEASES):
+            if self.is_committed(path):
+                folders.setdefault(path.rsplit("/", 1)[0], []).append(path)
+        frames = [self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
+                  for folder, paths in folders.items()]
         return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], schema)
 
 
