@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +160,13 @@ def test_chat_examples_read_back_exactly(spark):
 def test_escaped_text_opens_no_mark(spark, text):
     row = spark.createDataFrame([(text,)], "t string").select(chat.escape(F.col("t")).alias("e")).select("e", chat.unescape(F.col("e")).alias("u")).first()
     assert "<|" not in row.e and row.u == text
+
+
+def test_hashing_memory_does_not_grow_with_the_batch():
+    texts = pa.RecordBatch.from_pydict({"text": ["a few words made up for the test " * 40] * 4000})
+    tracemalloc.start()
+    try:
+        assert sum(len(sets) for _, sets in ngram_join._sets_by_slice(texts, 5)) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()

@@ -26,6 +26,8 @@ from vigilake.sources.broadcast import bounded_broadcast
 
 #: Cells in which documents with an n-gram are counted; their number doesn't grow with the corpus.
 CELLS, PER_ROW = 1 << 20, 1 << 12
+#: Bytes of text that a task hashes at a time; one longer text stands alone.
+HASHED_BYTES = 1 << 19
 #: Parts of the hash space whose n-grams are counted for each set, a power of two.
 PARTS = 128
 _BASE = 0x9E3779B97F4A7C15
@@ -76,6 +78,13 @@ def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def _sets_by_slice(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Runs of rows with the n-gram sets of their texts. Hashing takes about 40 bytes of memory for
+    each byte of text, so only a little text is hashed at a time."""
+    for part in slices(batch, "text", HASHED_BYTES):
+        yield part, ngram_sets(part["text"], words)
+
+
 def _cell(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(44)).astype("i8")
 
@@ -86,8 +95,8 @@ def _counts(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, "<i8")
         for batch in batches:
-            for part in slices(batch, "text"):
-                total += np.bincount(_cell(np.concatenate(ngram_sets(part["text"], words))), minlength=CELLS)
+            for _, sets in _sets_by_slice(batch, words):
+                total += np.bincount(_cell(np.concatenate(sets)), minlength=CELLS)
         rows = [row.tobytes() for row in total.reshape(-1, PER_ROW)]
         yield pa.RecordBatch.from_pydict({"row": list(range(len(rows))), "task": [TaskContext.get().partitionId()] * len(rows), "counts": rows})
         return_memory()
@@ -110,8 +119,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = ngram_sets(part["text"], words)
+            for part, sets in _sets_by_slice(batch, words):
                 sizes = np.array([len(s) for s in sets])
                 prefixes = [s[np.lexsort((s, counts.value[_cell(s)]))[:len(s) + 1 + -percent * len(s) // 100]].view("i8") for s in sets]
                 marks = [(s.sum(dtype="u8").tobytes() + np.bitwise_xor.reduce(_mix(s + np.uint64(1))).tobytes()) if len(s) else None for s in sets]
@@ -130,8 +138,7 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = ngram_sets(part["text"], words)
+            for part, sets in _sets_by_slice(batch, words):
                 parts = [np.bincount((s >> np.uint64(64 - PARTS.bit_length() + 1)).astype("i8"), minlength=PARTS).astype("<u4") for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([p.tobytes() for p in parts], pa.binary())],
