@@ -1,15 +1,18 @@
 """Similar documents, languages, personal data and chat examples on small made-up rows."""
 
+import os
 import random
 import re
+import time
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vigilake.llm import chat, languages, ngram_join, personal_data
+from vigilake.llm import chat, languages, ngram_join, personal_data, tables
 
 
 def shingles(text):
@@ -54,6 +57,41 @@ def test_similar_documents_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in ngram_join.similar_documents(odd).collect()) == [(0, 5), (4, 4), (5, 5), (5, 5)]
 
 
+def test_copies_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
+    """Each copy is similar to the first text, but not to the other copies."""
+    words, texts = [f"word{i}" for i in range(100)], {}
+    for copy in range(120):
+        own = 7 * (copy % 13) + 4
+        texts[copy + (copy >= 60)] = " ".join([*words[:own], *(f"own{copy}-{i}" for i in range(3)), *words[own + 3:]])
+    texts[60] = " ".join(words)
+    compared, keep = [], ngram_join.keep
+
+    def counted(df, name, *more):
+        kept = keep(df, name, *more)
+        compared.append(kept.count() if name == "candidates" else 0)
+        return kept
+
+    monkeypatch.setattr(ngram_join, "keep", counted)
+    found = ngram_join.similar_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert len(found) == 121 and {r.component_id for r in found} == {0}
+    assert 120 <= sum(compared) <= 3 * 121
+
+
+def test_tables_kept_for_a_while_leave_nothing_on_disk(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "scratch_root", lambda _: scratch)
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]
+    stored = lambda: {f.name for f in Path(folder).rglob("shuffle_*.data")}
+    before = stored()
+    with tables.kept_meanwhile(spark.range(100).repartition(3, "id"), "numbers") as numbers:
+        assert len(numbers.collect()) == 100 and len(os.listdir(scratch)) == 1
+    assert os.listdir(scratch) == [] and spark.conf.get(tables.DROP_SHUFFLES) == "false"
+    for _ in range(50):  # the files are deleted in the background
+        if stored() <= before:
+            break
+        time.sleep(0.1)
+    assert stored() <= before
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     same, other = "one two three four five six seven", "quite another text with other words"
     rows = [(None, same), (2, same), (1, same), (1, same), (3, same), (3, other), (4, None), (4, None)]

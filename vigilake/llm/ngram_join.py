@@ -5,7 +5,7 @@ within a short prefix of that order, so only documents that meet there are compa
 filters on their sizes, on the place of the shared n-gram and on what can follow it.
 
 Equal sets are one set throughout. Groups of near copies, whose members all meet each other,
-are linked first through their smallest and largest member; after that only documents that
+are linked first through their smallest and their plainest member; after that only documents that
 are not yet in one component are compared. So no group is expanded into all its pairs, and
 still every two documents that are similar end up in one component.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.llm.components import components
-from vigilake.llm.tables import keep, return_memory, slices
+from vigilake.llm.tables import keep, kept_meanwhile, return_memory, slices
 from vigilake.sources.broadcast import bounded_broadcast
 
 #: Cells in which documents with an n-gram are counted; their number doesn't grow with the corpus.
@@ -145,7 +145,7 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     ["id", "grams", "parts"])
         return_memory()
 
-    return keep(docs.join(bounded_broadcast(ids), "id", "left_semi").mapInArrow(grams, "id long, grams binary, parts binary"), "ngram-sets")
+    return docs.join(bounded_broadcast(ids), "id", "left_semi").mapInArrow(grams, "id long, grams binary, parts binary")
 
 
 def needed(x: Column, y: Column, percent: int) -> Column:
@@ -168,7 +168,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     so most unlike pairs go before whole sets are brought together.
     """
     pairs = keep(pairs, "candidates")
-    sets = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     @F.arrow_udf("boolean")
     def may_reach(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -180,9 +180,10 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
         both = ((np.frombuffer(p.as_py(), "u8"), np.frombuffer(q.as_py(), "u8")) for p, q in zip(x, y))
         return pa.array([(100 + percent) * len(np.intersect1d(p, q, assume_unique=True)) >= percent * (len(p) + len(q)) for p, q in both], pa.bool_())
 
-    for column, test in (("parts", may_reach), ("grams", reaches)):
-        x, y = (sets.select(F.col("id").alias(k), F.col(column).alias(f"of_{k}")) for k in "ab")
-        pairs = keep(pairs.join(x, "a").join(y, "b").where(test("of_a", "of_b")).drop("of_a", "of_b"), "similar")
+    with kept_meanwhile(_whole_sets(docs, ids, words), "ngram-sets") as sets:
+        for column, test in (("parts", may_reach), ("grams", reaches)):
+            x, y = (sets.select(F.col("id").alias(k), F.col(column).alias(f"of_{k}")) for k in "ab")
+            pairs = keep(pairs.join(x, "a").join(y, "b").where(test("of_a", "of_b")).drop("of_a", "of_b"), "similar")
     return pairs
 
 
@@ -203,10 +204,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     ends = places.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
     met = keep(places.join(ends.select("gram").hint("shuffle_hash"), "gram"), "shared-ngrams")
 
-    # Links to the smallest and the largest set that has the n-gram join most groups of near copies.
+    # Links to two sets that have the n-gram join most groups of near copies: the smallest one, and
+    # the one with the fewest rarer n-grams. What a copy has of its own is rare, so the latter is
+    # the text that the others were made from, or the closest to it.
     own = F.struct("set", "n", "place")
-    ends = met.groupBy("gram").agg(F.min(own).alias("low"), F.max(own).alias("high"))
-    stars = met.join(ends, "gram").select(own.alias("x"), F.explode(F.array("low", "high")).alias("y"))
+    ends = met.groupBy("gram").agg(F.min(own).alias("low"), F.min_by(own, F.struct("place", "set")).alias("plain"))
+    stars = met.join(ends, "gram").select(own.alias("x"), F.explode(F.array("low", "plain")).alias("y"))
     stars = stars.where((F.col("x.set") != F.col("y.set")) & _possible("x", "y", percent))
     stars = stars.select(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b")).distinct()
     found = components(_verified(docs, stars, words, percent))
